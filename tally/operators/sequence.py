@@ -38,3 +38,26 @@ def next_later_time(df: DataFrame, keys: Sequence[str], ts: str, out: str,
     joined = join_on_keys(within, nxt, keys + ["_bkt"], how="left")
     return (joined.withColumn(out, F.when(F.col(ts).isNotNull(), F.coalesce("_next_in", "_next_bkt")))
             .drop("_bkt", "_next_in", "_next_bkt"))
+
+
+def previous_in_key(df: DataFrame, keys: Sequence[str], ts: str, value: str, out: str,
+                    bucket_seconds: int = 3600) -> DataFrame:
+    """Append ``out``: ``value`` of the same key's latest row with a strictly
+    earlier ``ts`` (NULL for the first). Expects one row per (key, ts).
+
+    Partitioned by (key, time bucket); the first row of a bucket takes the last
+    value of the key's previous non-empty bucket from a per-bucket summary.
+    """
+    keys = list(keys)
+    micros = F.unix_micros(F.col(ts))
+    with_bucket = df.withColumn("_bkt", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
+    within = with_bucket.withColumn(
+        "_prev_in", F.lag(F.col(value)).over(Window.partitionBy(*keys, "_bkt").orderBy(ts)))
+    lasts = with_bucket.groupBy(*keys, "_bkt").agg(
+        F.max(F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))).alias("_last"))
+    carried = lasts.select(*keys, "_bkt", F.lag(F.col("_last.v")).over(
+        Window.partitionBy(*keys).orderBy("_bkt")).alias("_prev_bkt"))
+    first_in_bucket = F.row_number().over(Window.partitionBy(*keys, "_bkt").orderBy(ts)) == 1
+    joined = join_on_keys(within.withColumn("_first", first_in_bucket), carried, keys + ["_bkt"], how="left")
+    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_prev_bkt")).otherwise(F.col("_prev_in")))
+            .drop("_bkt", "_prev_in", "_prev_bkt", "_first"))
