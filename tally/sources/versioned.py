@@ -1,0 +1,67 @@
+"""A merge table kept as immutable Parquet versions.
+
+Each upsert folds the current version with a batch of change records and
+writes the result as the next version folder (``v=00000001``, ...). Readers
+take the newest version that finished writing (has ``_SUCCESS``), so a failed
+or interrupted upsert never exposes a partial table, and because the new
+version is read from files, lineage never grows across upserts. Old versions
+stay in place for rollback; retention is left to the table's owner.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """Completed versions of the table at ``path``, oldest first."""
+    fs, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(int(name[len(_PREFIX):]))
+    return sorted(done)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{_PREFIX}{version:08d}"
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    done = versions(spark, path)
+    if not done:
+        return None
+    return spark.read.schema(schema).parquet(version_path(path, done[-1]))
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame,
+           fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold ``updates`` into the current version and write the next version.
+
+    ``fold`` must be an associative, order-free merge (one winner per key by a
+    total order), so applying batches one by one equals folding them at once,
+    and an older record arriving late never replaces a newer one.
+    Returns the new version, read back from its files.
+    """
+    schema = updates.schema
+    current = read_current(spark, path, schema)
+    merged = fold(updates if current is None else current.unionByName(updates))
+    done = versions(spark, path)
+    target = version_path(path, (done[-1] + 1) if done else 1)
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(schema).parquet(target)
