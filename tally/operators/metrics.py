@@ -217,23 +217,32 @@ def counter_rate(samples: DataFrame, window: int = 300, grid: Grid = DEFAULT_GRI
     per = expanded.groupBy(*keys, "_k").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_sum_d"),
         F.min(F.struct("ts", "value", "_d")).alias("_first"), F.max("ts").alias("_last_ts"))
-    t_end = F.unix_micros(grid.time_of(F.col("_k"))) / F.lit(1e6)
-    first_s = F.unix_micros(F.col("_first.ts")) / F.lit(1e6)
-    last_s = F.unix_micros(F.col("_last_ts")) / F.lit(1e6)
-    increase = F.col("_sum_d") - F.col("_first._d")
-    span = F.col("_span")
-    gap = F.try_divide(span, F.col("_n") - 1)
-    to_start = first_s - (t_end - F.lit(float(window)))
-    to_end = t_end - last_s
+    rated = per.where(F.col("_n") >= 2).withColumn("rate", extrapolated_rate(
+        n=F.col("_n"), increase=F.col("_sum_d") - F.col("_first._d"),
+        first_s=F.unix_micros(F.col("_first.ts")) / F.lit(1e6), first_value=F.col("_first.value"),
+        last_s=F.unix_micros(F.col("_last_ts")) / F.lit(1e6),
+        end_s=F.unix_micros(grid.time_of(F.col("_k"))) / F.lit(1e6), window=window))
+    return rated.select(*keys, grid.time_of(F.col("_k")).alias("ts"), "rate")
+
+
+def extrapolated_rate(n: Column, increase: Column, first_s: Column, first_value: Column, last_s: Column,
+                      end_s: Column, window: int) -> Column:
+    """Per-second rate over the window (end - window, end] from the samples'
+    count, total increase, first and last instants (seconds) and first value.
+
+    Each end of the sampled span is extended to the window edge when that is
+    under 1.1 average gaps away, otherwise by half a gap; the leading extension
+    is capped where the counter would have been zero.
+    """
+    span = last_s - first_s
+    gap = F.try_divide(span, n - 1)
+    to_start = first_s - (end_s - F.lit(float(window)))
+    to_end = end_s - last_s
     ext_start = F.when(to_start < gap * 1.1, to_start).otherwise(gap / 2)
-    to_zero = F.try_divide(span * F.col("_first.value"), F.col("_inc"))
-    ext_start = F.when((F.col("_inc") > 0) & (to_zero < ext_start), to_zero).otherwise(ext_start)
+    to_zero = F.try_divide(span * first_value, increase)
+    ext_start = F.when((increase > 0) & (to_zero < ext_start), to_zero).otherwise(ext_start)
     ext_end = F.when(to_end < gap * 1.1, to_end).otherwise(gap / 2)
-    rated = (per.where(F.col("_n") >= 2)
-             .withColumns({"_inc": increase, "_span": last_s - first_s})
-             .withColumn("rate", F.try_divide(F.col("_inc") * (span + ext_start + ext_end), span)
-                         / F.lit(float(window))))
-    return rated.select(*keys, grid.time_of(F.col("_k")).alias("ts"), "rate")
+    return F.try_divide(increase * (span + ext_start + ext_end), span) / F.lit(float(window))
 
 
 def sustained(v: DataFrame, condition: Column, hold: int, grid: Grid = DEFAULT_GRID,

@@ -266,3 +266,52 @@ SELECT t.customer_tier, count(*) AS anomalies, count(*) FILTER (WHERE is_high_va
   count(*) FILTER (WHERE is_outlier) AS outliers, sum(a.revenue) AS anomaly_revenue
 FROM anomalies a JOIN tiers t ON a.customer_id IS NOT DISTINCT FROM t.customer_id
 GROUP BY t.customer_tier"""
+
+
+# Folder each report of the transaction analytics run is written to.
+REPORT_FOLDERS = {
+    "product_performance": "product_performance",
+    "regional_growth": "regional_growth_analysis",
+    "customer_segments": "customer_segmentation",
+    "channel_effectiveness": "channel_effectiveness",
+    "transaction_anomalies": "transaction_anomalies",
+}
+
+
+def run_transaction_reports(spark: SparkSession, data_root: str, out_root: str,
+                            as_of=ops.DEFAULT_AS_OF) -> DataFrame:
+    """Compute the five transaction reports from one strictly-typed read, write
+    each to its own folder as headerless CSV (replacing earlier output) and
+    return (report, rows) as read back from what was written."""
+    from pyspark.sql import functions as F
+
+    from tally.sources.files import read_csv, write_reports
+
+    tx = read_table(spark, data_root, "shop_transactions", strict=True)
+    reports = {
+        "product_performance": ops.product_performance(tx),
+        "regional_growth": ops.regional_growth(tx, grain="day"),
+        "customer_segments": ops.customer_segments(tx, as_of),
+        "channel_effectiveness": ops.channel_effectiveness(tx),
+        "transaction_anomalies": ops.transaction_anomalies(tx),
+    }
+    paths = write_reports({REPORT_FOLDERS[name]: df for name, df in reports.items()}, out_root)
+    counts = None
+    for name, df in reports.items():
+        back = read_csv(spark, paths[REPORT_FOLDERS[name]], df.schema)
+        row = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+        counts = row if counts is None else counts.unionByName(row)
+    return counts
+
+
+def transaction_reports(spark: SparkSession, root: str) -> DataFrame:
+    from tally.session import run_folder
+    return run_transaction_reports(spark, root, run_folder(spark, "transaction_reports"))
+
+
+TRANSACTION_REPORTS_SQL = f"""
+SELECT 'product_performance' AS report, count(*) AS rows FROM ({PRODUCT_PERFORMANCE_SQL})
+UNION ALL SELECT 'regional_growth', count(*) FROM ({REGIONAL_GROWTH_SQL})
+UNION ALL SELECT 'customer_segments', count(*) FROM ({CUSTOMER_SEGMENTS_SQL})
+UNION ALL SELECT 'channel_effectiveness', count(*) FROM ({CHANNEL_EFFECTIVENESS_SQL})
+UNION ALL SELECT 'transaction_anomalies', count(*) FROM ({TRANSACTION_ANOMALIES_SQL})"""

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Text form of timestamps in CSV and JSON files: ISO 8601 with microseconds and offset.
+MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False) -> None:
     """Replace ``path`` with ``df`` as CSV. Partitions are written in parallel;
@@ -18,14 +21,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     # Writers trim surrounding white space by default; values must stay as stored.
     (out.write.mode("overwrite").option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("timestampFormat", MICROS_TIMESTAMP).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read CSV with a declared schema, never inferring; an empty field is NULL."""
     return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+            .option("timestampFormat", MICROS_TIMESTAMP).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -38,14 +41,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per row; microsecond timestamps are kept in the text."""
     (df.write.mode("overwrite")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .option("timestampFormat", MICROS_TIMESTAMP)
      .option("ignoreNullFields", "false")
      .json(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return (spark.read.schema(schema).option("mode", "FAILFAST")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
+            .option("timestampFormat", MICROS_TIMESTAMP).json(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:

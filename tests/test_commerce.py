@@ -23,6 +23,7 @@ CASES = [
     ("price_realization", jobs.PRICE_REALIZATION_SQL),
     ("customer_tier_channel_mix", jobs.CUSTOMER_TIER_CHANNEL_MIX_SQL),
     ("anomalies_by_customer_tier", jobs.ANOMALIES_BY_CUSTOMER_TIER_SQL),
+    ("transaction_reports", jobs.TRANSACTION_REPORTS_SQL),
 ]
 
 
