@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.exprs import as_utc_instant, pct_change, rank_tiers, revenue, utc_date, utc_month
 from tally.operators.merge import current_profiles
-from tally.operators.ranking import exact_quantile, global_rank
+from tally.operators.ranking import global_rank, quantile_sketch, resolve_quantile
 from tally.operators.relational import join_on_keys
 from tally.operators.sequence import next_later_time
 
@@ -44,13 +44,15 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
     """Per product: revenue, profit, volume, mean price, revenue volatility (sample
     standard deviation), exact lower median revenue, revenue rank and tier."""
     e = enrich(tx)
+    # One pass gives the totals and the median's sketch; a second resolves the median.
     totals = e.groupBy("product").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
         F.count("transaction_id").alias("total_transactions"),
         F.avg("unit_price").alias("avg_price"),
-        F.stddev_samp("revenue").alias("revenue_volatility"))
-    median = exact_quantile(e, ["product"], "revenue", 0.5, out="median_revenue")
+        F.stddev_samp("revenue").alias("revenue_volatility"),
+        *quantile_sketch("revenue", 0.5))
+    median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue")
     report = join_on_keys(totals, median, ["product"], how="left")
     # One row per distinct product name: the catalog bounds this, so a
     # single-partition window over it is cheap.
@@ -120,9 +122,9 @@ def channel_effectiveness(tx: DataFrame) -> DataFrame:
 def anomaly_stats(e: DataFrame, p: float = 0.95) -> DataFrame:
     """One row: mean, sample deviation and exact p-quantile of non-NULL revenue."""
     moments = e.agg(F.avg("revenue").alias("mean_revenue"),
-                    F.stddev_samp("revenue").alias("stddev_revenue"))
-    pq = exact_quantile(e, [], "revenue", p, out="p_revenue")
-    return moments.crossJoin(pq)
+                    F.stddev_samp("revenue").alias("stddev_revenue"), *quantile_sketch("revenue", p))
+    pq = resolve_quantile(e, moments, [], "revenue", p, out="p_revenue")
+    return moments.select("mean_revenue", "stddev_revenue").crossJoin(pq)
 
 
 def transaction_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:

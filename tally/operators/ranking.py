@@ -19,36 +19,43 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.operators.relational import join_on_keys
+from tally.session import materialize
 
 
 def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
                 buckets: int | None = None) -> DataFrame:
     """Append ``out`` = 1 + number of rows whose ``value`` is strictly better
     (larger when ``descending``). Equal values share a rank, ranks leave gaps, and
-    NULL values rank after all others (like ``rank()`` with NULLS LAST)."""
+    NULL values rank after all others (like ``rank()`` with NULLS LAST).
+
+    The input and its distinct-value counts are each read several times, so
+    both are written once to the session's shared checkpoint folder instead of
+    being recomputed from their sources.
+    """
     spark = df.sparkSession
     nb = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = F.col(value) if descending else -F.col(value)
-    counts = df.groupBy(key.cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    known = counts.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    keyed = materialize(df.withColumn("_v", key.cast("double")), "rank-input")
+    counts = materialize(keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")), "rank-values")
+    known = counts.where(F.col("_v").isNotNull())
     # Bucket boundaries over the distinct values: a small, bounded list (nb - 1 numbers).
     cuts = known.approxQuantile("_v", [i / nb for i in range(1, nb)], 1.0 / (10 * nb))
-    splits = [float("-inf")] + sorted({c for c in cuts}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(known)
+    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
+    # NaN, the largest double in Spark's ordering, goes to an extra top bucket.
+    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
     in_bucket = Window.partitionBy("_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = bucketed.withColumn("_above_in_bucket", F.sum("_c").over(in_bucket) - F.col("_c"))
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
-    # nb rows at most: one partition is fine for the running total over buckets.
+    # nb + 1 rows at most: one partition is fine for the running total over buckets.
     higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_off"))
     value_rank = (ranked.join(F.broadcast(offsets), "_b")
                   .select("_v", (F.col("_off") + F.col("_above_in_bucket") + 1).cast("int").alias("_vrank")))
-    total_known = per_bucket.agg(F.coalesce(F.sum("_bc"), F.lit(0)).alias("_known"))
-    keyed = df.withColumn("_v", key.cast("double"))
+    total_known = known.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_known"))
     joined = keyed.join(value_rank, "_v", "left").crossJoin(F.broadcast(total_known))
     return joined.withColumn(out, F.coalesce(F.col("_vrank"), (F.col("_known") + 1).cast("int"))) \
                  .drop("_v", "_vrank", "_known")
@@ -62,38 +69,48 @@ def _rank_target(q: float, n: str) -> object:
         else (F.col(n) * F.lit(num)).cast("long")
 
 
-def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
-                   out: str = "quantile", accuracy: int = 10_000) -> DataFrame:
-    """Per group of ``keys``: the smallest non-NULL ``value`` v such that at least
-    ``q`` of the group's non-NULL values are <= v. Groups with no value are absent.
+def quantile_sketch(value: str, q: float, accuracy: int = 10_000) -> list[Column]:
+    """Aggregates that prepare an exact quantile of ``value``; add them to any
+    aggregation over the same groups so the data is scanned once for both."""
+    delta = 4.0 / accuracy
+    v = F.col(value).cast("double")
+    return [F.count(v).alias("_qn"), F.min(v).alias("_qmin"), F.max(v).alias("_qmax"),
+            F.percentile_approx(v, [max(q - delta, 0.0), min(q + delta, 1.0)], accuracy).alias("_qb")]
+
+
+def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], value: str, q: float,
+                     out: str = "quantile", accuracy: int = 10_000) -> DataFrame:
+    """Exact quantile per group from the groups' ``quantile_sketch`` columns:
+    the smallest non-NULL value v with at least ``q`` of the group's non-NULL
+    values <= v. Groups with no value are absent.
 
-    The sketch's rank error is at most n/accuracy, so the answer lies between the
-    approximate quantiles at q -/+ 4/accuracy; only values inside that bracket
-    are sorted, as distinct values with counts.
+    The sketch's rank error is at most n/accuracy, so the answer lies between
+    its quantiles at q -/+ 4/accuracy; only values inside that bracket are
+    ordered, as distinct values with counts, and values below it are counted.
     """
     keys = list(keys)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     delta = 4.0 / accuracy
-    lo_q, hi_q = q - delta, q + delta
-    stats = base.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", [max(lo_q, 0.0), min(hi_q, 1.0)], accuracy).alias("_b"))
-    stats = stats.select(
-        *keys, _rank_target(q, "_n").alias("_r"),
-        (F.col("_min") if lo_q <= 0 else F.col("_b")[0]).alias("_lo"),
-        (F.col("_max") if hi_q >= 1 else F.col("_b")[1]).alias("_hi"))
-    if keys:
-        joined = join_on_keys(base, stats, keys)
-    else:
-        joined = base.crossJoin(F.broadcast(stats))
+    stats = sketch.where(F.col("_qn") > 0).select(
+        *keys, _rank_target(q, "_qn").alias("_r"),
+        (F.col("_qmin") if q - delta <= 0 else F.col("_qb")[0]).alias("_lo"),
+        (F.col("_qmax") if q + delta >= 1 else F.col("_qb")[1]).alias("_hi"))
+    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    joined = join_on_keys(base, stats, keys) if keys else base.crossJoin(F.broadcast(stats))
     # Values below the bracket collapse into one NULL-valued group per key.
     candidates = (joined.where(F.col("_v") <= F.col("_hi"))
                   .select(*keys, "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_cv"))
                   .groupBy(*keys, "_r", "_cv").agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_cv")) \
-        .rowsBetween(Window.unboundedPreceding, 0) if keys else \
-        Window.orderBy(F.asc_nulls_first("_cv")).rowsBetween(Window.unboundedPreceding, 0)
+    spec = Window.partitionBy(*keys) if keys else Window
+    order = spec.orderBy(F.asc_nulls_first("_cv")).rowsBetween(Window.unboundedPreceding, 0)
     cum = candidates.withColumn("_cum", F.sum("_c").over(order))
     return cum.groupBy(*keys).agg(
         F.min(F.when((F.col("_cum") >= F.col("_r")) & F.col("_cv").isNotNull(), F.col("_cv"))).alias(out))
+
+
+def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
+                   out: str = "quantile", accuracy: int = 10_000) -> DataFrame:
+    """Per group of ``keys``: the smallest non-NULL ``value`` v such that at least
+    ``q`` of the group's non-NULL values are <= v (see ``resolve_quantile``)."""
+    keys = list(keys)
+    sketch = df.groupBy(*keys).agg(*quantile_sketch(value, q, accuracy))
+    return resolve_quantile(df, sketch, keys, value, q, out, accuracy)

@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "tally-runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return
+    it read back: later uses read the files instead of recomputing the plan, and
+    lineage is cut, so a lost executor costs a re-read, not a recomputation.
+    (Unlike an RDD checkpoint, the plan is evaluated once, not twice.)"""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
