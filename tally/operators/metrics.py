@@ -5,7 +5,7 @@ A series is (metric, job, instance). Queries are evaluated on a regular grid
 latest sample with ts in (t - lookback, t]; on equal ts the larger value wins
 (NaN counts as largest, which is Spark's ordering for doubles).
 
-Evaluation never sorts a series and never crosses series with the grid: each
+Evaluation never orders a series inside one task and never crosses series with the grid: each
 sample is expanded to the few grid points it can serve (at most
 lookback / step of them) and the winner per (series, point) is picked by a
 ``max(struct(ts, value))`` aggregate, which is combined map-side before the
