@@ -88,3 +88,18 @@ def exploration(sales: DataFrame, threshold: int = 500) -> DataFrame:
                                      F.lit(None).cast("string").alias("group_value"), "row_count",
                                      F.lit(None).cast("double").alias("avg_amount"),
                                      F.lit(None).cast("long").alias("max_amount"))))
+
+
+def feed_quality(sales: DataFrame) -> DataFrame:
+    """One row describing the export's defects: rows, exact repeats (rows
+    beyond the first copy), rows whose date is not a valid YYYY-MM-DD day,
+    refunds (negative amounts) and rows without an amount."""
+    distinct_rows = sales.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    totals = sales.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(iso_day().isNull()).alias("invalid_dates"),
+        F.count_if(F.col("amount") < 0).alias("refunds"),
+        F.count_if(F.col("amount").isNull()).alias("missing_amounts"))
+    return totals.crossJoin(distinct_rows).select(
+        "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "invalid_dates", "refunds",
+        "missing_amounts")

@@ -47,3 +47,17 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
 def with_day(samples: DataFrame) -> DataFrame:
     """Add ``day``, the UTC date of ts, the partition column of sample tables."""
     return samples.withColumn("day", utc_date("ts"))
+
+
+def scrape_health(scrapes: DataFrame) -> DataFrame:
+    """Per target (job, instance) and UTC day: scrapes received, failed scrapes
+    (no body), bodies cut off before their final line feed, and the number of
+    sample lines that parse."""
+    cut = F.col("body").isNotNull() & ~F.col("body").endswith("\n")
+    parsed = F.size(F.filter(F.split(F.coalesce(F.col("body"), F.lit("")), "\n"),
+                             lambda line: F.regexp_replace(line, "\r$", "").rlike(SAMPLE_LINE)))
+    return scrapes.groupBy("job", "instance", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("scrapes"),
+        F.count_if(F.col("body").isNull()).alias("failed"),
+        F.count_if(cut).alias("cut_off"),
+        F.sum(parsed).cast("long").alias("sample_lines"))

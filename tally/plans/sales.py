@@ -52,6 +52,10 @@ def sales_exploration(spark: SparkSession, root: str) -> DataFrame:
     return ops.exploration(_sales(spark, root), threshold=500)
 
 
+def sales_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    return ops.feed_quality(_sales(spark, root))
+
+
 def run_sales_etl(spark: SparkSession, data_root: str, out_root: str) -> DataFrame:
     """Load the export with its declared schema, write the category and region
     summaries as headerless CSV (replacing earlier output) and return what was
@@ -134,3 +138,11 @@ SELECT 'high_value_count', NULL, count(*) FILTER (WHERE amount > 500), NULL::DOU
 FROM sales_feed"""
 
 CSV_REPORT_EXPORT_SQL = REGION_SUMMARY_SQL
+
+SALES_FEED_QUALITY_SQL = """
+SELECT count(*) AS rows, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sales_feed)) AS repeated_rows,
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                     AND try_strptime(date, '%Y-%m-%d') IS NOT NULL, false)) AS invalid_dates,
+  count(*) FILTER (WHERE amount < 0) AS refunds,
+  count(*) FILTER (WHERE amount IS NULL) AS missing_amounts
+FROM sales_feed"""
