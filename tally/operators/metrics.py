@@ -5,11 +5,13 @@ A series is (metric, job, instance). Queries are evaluated on a regular grid
 latest sample with ts in (t - lookback, t]; on equal ts the larger value wins
 (NaN counts as largest, which is Spark's ordering for doubles).
 
-Evaluation never orders a series inside one task and never crosses series with the grid: each
-sample is expanded to the few grid points it can serve (at most
-lookback / step of them) and the winner per (series, point) is picked by a
-``max(struct(ts, value))`` aggregate, which is combined map-side before the
-shuffle. A hot series therefore costs no more than any other.
+Evaluation never orders a series inside one task and never crosses series
+with the grid. Samples are first reduced to one per (series, instant), the
+larger value; each is then expanded to the few grid points it can serve (at
+most lookback / step of them) and the winner per (series, point) is picked by
+``max_by(value, ts)``. Both steps are hash aggregations with primitive
+buffers, combined map-side before their shuffles, so a hot series costs no
+more than any other and nothing is sorted.
 """
 
 from __future__ import annotations
@@ -94,14 +96,17 @@ def select_series(samples: DataFrame, name_regex: str | None = None, equals: Map
     return samples.where(cond)
 
 
-def _latest(ts: str = "ts", value: str = "value") -> Column:
-    return F.max(F.struct(F.col(ts).alias("ts"), F.col(value).alias("value")))
+def one_per_instant(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One sample per (series, ts): the larger value (NaN counts as largest).
+    Afterwards instants are unique per series, so ``max_by``/``min_by`` over ts
+    are deterministic."""
+    return samples.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
 
 
-def _expand(samples: DataFrame, grid: Grid, reach_s: int) -> DataFrame:
+def _expand(samples: DataFrame, grid: Grid, reach_s: int, keys: Sequence[str] = SERIES) -> DataFrame:
     first, last = grid.points_covered(F.col("ts"), reach_s)
-    return (samples.where(grid.relevant(F.col("ts"), reach_s))
-            .withColumns({"_k0": first, "_k1": last}).where(F.col("_k0") <= F.col("_k1"))
+    once = one_per_instant(samples.where(grid.relevant(F.col("ts"), reach_s)), keys)
+    return (once.withColumns({"_k0": first, "_k1": last}).where(F.col("_k0") <= F.col("_k1"))
             .withColumn("_k", F.explode(F.sequence("_k0", "_k1"))).drop("_k0", "_k1"))
 
 
@@ -111,17 +116,18 @@ def instant(samples: DataFrame, at: dt.datetime | str, lookback: int = 300,
     at = _utc(at)
     window = samples.where((F.col("ts") > as_utc_instant(at - dt.timedelta(seconds=lookback)))
                            & (F.col("ts") <= as_utc_instant(at)))
-    best = window.groupBy(*keys).agg(_latest().alias("_s"))
-    return best.select(*keys, as_utc_instant(at).alias("eval_ts"),
-                       F.col("_s.ts").alias("sample_ts"), F.col("_s.value").alias("value"))
+    best = one_per_instant(window, keys).groupBy(*keys).agg(
+        F.max("ts").alias("sample_ts"), F.max_by("value", "ts").alias("value"))
+    return best.select(*keys, as_utc_instant(at).alias("eval_ts"), "sample_ts", "value")
 
 
 def resample(samples: DataFrame, grid: Grid = DEFAULT_GRID, keys: Sequence[str] = SERIES) -> DataFrame:
     """Every series on the grid: one row per (series, t) where the series has a
     sample in (t - lookback, t]. Gaps stay gaps."""
     keys = list(keys)
-    best = _expand(samples, grid, grid.lookback).groupBy(*keys, "_k").agg(_latest().alias("_s"))
-    return best.select(*keys, grid.time_of(F.col("_k")).alias("ts"), F.col("_s.value").alias("value"))
+    best = _expand(samples, grid, grid.lookback, keys).groupBy(*keys, "_k").agg(
+        F.max_by("value", "ts").alias("value"))
+    return best.select(*keys, grid.time_of(F.col("_k")).alias("ts"), "value")
 
 
 def resample_wide(samples: DataFrame, columns: Mapping[str, str], grid: Grid = DEFAULT_GRID,
@@ -132,11 +138,11 @@ def resample_wide(samples: DataFrame, columns: Mapping[str, str], grid: Grid = D
     Evaluated in a single aggregation, without joining per-metric results."""
     keys = list(keys)
     picked = samples.where(F.col("metric").isin(list(columns)))
-    aggs = [F.max(F.when(F.col("metric") == F.lit(m), F.struct(F.col("ts"), F.col("value")))).alias(f"_{i}")
-            for i, m in enumerate(columns)]
-    best = _expand(picked, grid, grid.lookback).groupBy(*keys, "_k").agg(*aggs)
-    return best.select(*keys, grid.time_of(F.col("_k")).alias("ts"),
-                       *[F.col(f"_{i}.value").alias(out) for i, out in enumerate(columns.values())])
+    # Rows of other metrics have a NULL ordering and are skipped by max_by.
+    aggs = [F.max_by("value", F.when(F.col("metric") == F.lit(m), F.col("ts"))).alias(out)
+            for m, out in columns.items()]
+    best = _expand(picked, grid, grid.lookback, [*keys, "metric"]).groupBy(*keys, "_k").agg(*aggs)
+    return best.select(*keys, grid.time_of(F.col("_k")).alias("ts"), *columns.values())
 
 
 def aggregate_series(v: DataFrame, by: Sequence[str] = ("job",)) -> DataFrame:
@@ -206,20 +212,22 @@ def counter_rate(samples: DataFrame, window: int = 300, grid: Grid = DEFAULT_GRI
     keys = list(keys)
     # The first sample of a window only anchors it (its own increase is not
     # counted), so nothing older than the first window is needed.
-    once = (samples.where(grid.relevant(F.col("ts"), window))
-            .groupBy(*keys, "ts").agg(F.max("value").alias("value")))
+    once = one_per_instant(samples.where(grid.relevant(F.col("ts"), window)), keys)
     prev = previous_in_key(once, keys, "ts", "value", "_prev")
     delta = F.when(F.col("value") >= F.col("_prev"), F.col("value") - F.col("_prev")).otherwise(F.col("value"))
     with_delta = prev.withColumn("_d", F.when(F.col("_prev").isNotNull(), delta).otherwise(F.lit(0.0)))
     first, last = grid.points_covered(F.col("ts"), window)
     expanded = (with_delta.withColumns({"_k0": first, "_k1": last}).where(F.col("_k0") <= F.col("_k1"))
                 .withColumn("_k", F.explode(F.sequence("_k0", "_k1"))))
+    # Instants are unique per series here, so min_by is deterministic and the
+    # aggregation keeps primitive buffers (hash-based, no sort).
     per = expanded.groupBy(*keys, "_k").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_sum_d"),
-        F.min(F.struct("ts", "value", "_d")).alias("_first"), F.max("ts").alias("_last_ts"))
+        F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_sum_d"), F.min("ts").alias("_first_ts"),
+        F.min_by("value", "ts").alias("_first_v"), F.min_by("_d", "ts").alias("_first_d"),
+        F.max("ts").alias("_last_ts"))
     rated = per.where(F.col("_n") >= 2).withColumn("rate", extrapolated_rate(
-        n=F.col("_n"), increase=F.col("_sum_d") - F.col("_first._d"),
-        first_s=F.unix_micros(F.col("_first.ts")) / F.lit(1e6), first_value=F.col("_first.value"),
+        n=F.col("_n"), increase=F.col("_sum_d") - F.col("_first_d"),
+        first_s=F.unix_micros(F.col("_first_ts")) / F.lit(1e6), first_value=F.col("_first_v"),
         last_s=F.unix_micros(F.col("_last_ts")) / F.lit(1e6),
         end_s=F.unix_micros(grid.time_of(F.col("_k"))) / F.lit(1e6), window=window))
     return rated.select(*keys, grid.time_of(F.col("_k")).alias("ts"), "rate")

@@ -53,9 +53,8 @@ def previous_in_key(df: DataFrame, keys: Sequence[str], ts: str, value: str, out
     with_bucket = df.withColumn("_bkt", F.floor(micros / F.lit(bucket_seconds * 1_000_000)))
     within = with_bucket.withColumn(
         "_prev_in", F.lag(F.col(value)).over(Window.partitionBy(*keys, "_bkt").orderBy(ts)))
-    lasts = with_bucket.groupBy(*keys, "_bkt").agg(
-        F.max(F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))).alias("_last"))
-    carried = lasts.select(*keys, "_bkt", F.lag(F.col("_last.v")).over(
+    lasts = with_bucket.groupBy(*keys, "_bkt").agg(F.max_by(F.col(value), F.col(ts)).alias("_last"))
+    carried = lasts.select(*keys, "_bkt", F.lag(F.col("_last")).over(
         Window.partitionBy(*keys).orderBy("_bkt")).alias("_prev_bkt"))
     first_in_bucket = F.row_number().over(Window.partitionBy(*keys, "_bkt").orderBy(ts)) == 1
     joined = join_on_keys(within.withColumn("_first", first_in_bucket), carried, keys + ["_bkt"], how="left")
