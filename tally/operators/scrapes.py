@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.exprs import utc_date
+from tally.operators.relational import spread
 
 NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
 LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
@@ -27,15 +28,19 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     up = scrapes.select(
         F.lit("up").alias("metric"), F.create_map().cast("map<string,string>").alias("labels"),
         "job", "instance", "ts", F.when(F.col("body").isNotNull(), 1.0).otherwise(0.0).alias("value"))
-    lines = (scrapes.where(F.col("body").isNotNull())
-             .select("job", "instance", "ts", F.explode(F.split("body", "\n")).alias("line"))
-             .select("job", "instance", "ts", F.regexp_replace("line", "\r$", "").alias("line"))
-             .where(F.col("line").rlike(SAMPLE_LINE)))
+    raw = (spread(scrapes.where(F.col("body").isNotNull()))
+           .select("job", "instance", "ts", F.explode(F.split("body", "\n")).alias("line")))
+    # Cheap string tests first: drop a trailing carriage return, blank lines and comments.
+    line = F.col("line")
+    lines = (raw.withColumn("line", F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)"))
+                            .otherwise(line))
+             .where((F.length("line") > 0) & ~F.col("line").startswith("#")))
+    # A match always has a non-empty name, so the name group doubles as the match test.
+    named = lines.withColumn("_name", F.regexp_extract("line", SAMPLE_LINE, 1)).where(F.col("_name") != "")
     labels = F.regexp_extract("line", SAMPLE_LINE, 2)
-    keys = F.regexp_extract_all(labels, F.lit(LABEL_PAIR), 1)
-    parsed = lines.select(
-        F.regexp_extract("line", SAMPLE_LINE, 1).alias("metric"), keys.alias("_k"),
-        F.regexp_extract_all(labels, F.lit(LABEL_PAIR), 2).alias("_v"),
+    parsed = named.withColumn("_labels", labels).select(
+        F.col("_name").alias("metric"), F.regexp_extract_all("_labels", F.lit(LABEL_PAIR), 1).alias("_k"),
+        F.regexp_extract_all("_labels", F.lit(LABEL_PAIR), 2).alias("_v"),
         "job", "instance", "ts",
         F.regexp_extract("line", SAMPLE_LINE, 3).try_cast("double").alias("value"))
     # A label name given twice is not a valid label set; such lines are dropped.
