@@ -47,6 +47,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer
     partitions than that, so heavy per-row work (such as splitting large text
     bodies) is not left to a few tasks. Inputs that already arrive in enough
-    splits are passed through without a shuffle."""
+    splits, and streams (whose micro-batches follow their source files), are
+    passed through without a shuffle."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
