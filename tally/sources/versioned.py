@@ -24,18 +24,21 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Completed versions of the table at ``path``, oldest first."""
+def versions(spark: SparkSession, path: str, completed: bool = True) -> list[int]:
+    """Versions of the table at ``path``, oldest first: those that finished
+    writing, or with ``completed=False`` every version folder, including one
+    left behind by an interrupted write."""
     fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
-    done = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(int(name[len(_PREFIX):]))
-    return sorted(done)
+            done = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done or not completed:
+                found.append(int(name[len(_PREFIX):]))
+    return sorted(found)
 
 
 def version_path(path: str, version: int) -> str:
@@ -61,7 +64,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame,
     schema = updates.schema
     current = read_current(spark, path, schema)
     merged = fold(updates if current is None else current.unionByName(updates))
-    done = versions(spark, path)
-    target = version_path(path, (done[-1] + 1) if done else 1)
+    # Numbered past every folder, so an interrupted earlier write is skipped, not reused.
+    taken = versions(spark, path, completed=False)
+    target = version_path(path, (taken[-1] + 1) if taken else 1)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.schema(schema).parquet(target)

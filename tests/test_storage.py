@@ -111,3 +111,14 @@ def test_parser_edge_lines(spark):
     assert got[("i", "b")][1] == float("inf") and got[("i", "c")][1] != got[("i", "c")][1]
     assert got[("i", "d")] == ({"k": "v"}, -2.0) and got[("i", "f")] == ({"k": "v"}, 12.0)
     assert ("i", "e") not in got
+
+
+def test_upsert_skips_an_interrupted_version(spark, odd, tmp_path):
+    path = str(tmp_path / "profiles")
+    profiles = read_table(spark, odd, "customer_profiles")
+    versioned.upsert(spark, path, profiles, current_profiles)
+    os.makedirs(versioned.version_path(path, 2))  # an interrupted write: no _SUCCESS marker
+    assert versioned.versions(spark, path) == [1]
+    again = versioned.upsert(spark, path, profiles, current_profiles)
+    assert versioned.versions(spark, path) == [1, 3]
+    check_against_sql(again, odd, storage.CUSTOMER_PROFILE_MERGE_SQL, "after interruption")
