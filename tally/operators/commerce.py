@@ -28,6 +28,10 @@ PRODUCT_TIER_REST = "Average Performer"
 CUSTOMER_TIERS = ((100, "VIP"), (300, "Premium"), (600, "Standard"))
 CUSTOMER_TIER_REST = "Basic"
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+# Exact medians and percentiles run over one product or the whole table, so a
+# group can hold a large share of all rows: narrow the sketch bracket into this
+# many value ranges before ordering values.
+QUANTILE_REFINE = 1024
 
 
 def enrich(tx: DataFrame, high_price: float = 500.0, high_margin: float = 0.3,
@@ -52,7 +56,7 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
         F.avg("unit_price").alias("avg_price"),
         F.stddev_samp("revenue").alias("revenue_volatility"),
         *quantile_sketch("revenue", 0.5))
-    median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue")
+    median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue", refine=QUANTILE_REFINE)
     report = join_on_keys(totals, median, ["product"], how="left")
     # One row per distinct product name: the catalog bounds this, so a
     # single-partition window over it is cheap.
@@ -123,7 +127,7 @@ def anomaly_stats(e: DataFrame, p: float = 0.95) -> DataFrame:
     """One row: mean, sample deviation and exact p-quantile of non-NULL revenue."""
     moments = e.agg(F.avg("revenue").alias("mean_revenue"),
                     F.stddev_samp("revenue").alias("stddev_revenue"), *quantile_sketch("revenue", p))
-    pq = resolve_quantile(e, moments, [], "revenue", p, out="p_revenue")
+    pq = resolve_quantile(e, moments, [], "revenue", p, out="p_revenue", refine=QUANTILE_REFINE)
     return moments.select("mean_revenue", "stddev_revenue").crossJoin(pq)
 
 

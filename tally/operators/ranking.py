@@ -79,7 +79,7 @@ def quantile_sketch(value: str, q: float, accuracy: int = 10_000) -> list[Column
 
 
 def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], value: str, q: float,
-                     out: str = "quantile", accuracy: int = 10_000) -> DataFrame:
+                     out: str = "quantile", accuracy: int = 10_000, refine: int = 0) -> DataFrame:
     """Exact quantile per group from the groups' ``quantile_sketch`` columns:
     the smallest non-NULL value v with at least ``q`` of the group's non-NULL
     values <= v. Groups with no value are absent.
@@ -87,6 +87,11 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
     The sketch's rank error is at most n/accuracy, so the answer lies between
     its quantiles at q -/+ 4/accuracy; only values inside that bracket are
     ordered, as distinct values with counts, and values below it are counted.
+
+    With ``refine`` = B > 0 one more pass splits the bracket into B equal-width
+    value ranges, counts each, and keeps only the range holding the target
+    rank, so the rows finally ordered shrink by about B times; use it when a
+    single group holds a very large share of the rows.
     """
     keys = list(keys)
     delta = 4.0 / accuracy
@@ -95,7 +100,13 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
         (F.col("_qmin") if q - delta <= 0 else F.col("_qb")[0]).alias("_lo"),
         (F.col("_qmax") if q + delta >= 1 else F.col("_qb")[1]).alias("_hi"))
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    joined = join_on_keys(base, stats, keys) if keys else base.crossJoin(F.broadcast(stats))
+
+    def attach(bounds: DataFrame) -> DataFrame:
+        return join_on_keys(base, bounds, keys) if keys else base.crossJoin(F.broadcast(bounds))
+
+    joined = attach(stats)
+    if refine:
+        joined = attach(_narrow_bracket(joined, keys, refine))
     # Values below the bracket collapse into one NULL-valued group per key.
     candidates = (joined.where(F.col("_v") <= F.col("_hi"))
                   .select(*keys, "_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_cv"))
@@ -107,10 +118,27 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
         F.min(F.when((F.col("_cum") >= F.col("_r")) & F.col("_cv").isNotNull(), F.col("_cv"))).alias(out))
 
 
+def _narrow_bracket(joined: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Per key: the sub-range of (_lo, _hi) that holds rank _r, from counts of
+    equal-width value ranges; bounds are the sub-range's smallest and largest
+    actual values, so no value is lost to rounding at an edge."""
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    inner = F.when(hi > lo, F.least(F.width_bucket(v, lo, hi, F.lit(buckets)), F.lit(buckets))).otherwise(1)
+    hist = (joined.where(v <= hi)
+            .select(*keys, "_r", F.when(v < lo, F.lit(0)).otherwise(inner).cast("long").alias("_b"), "_v")
+            .groupBy(*keys, "_r", "_b").agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"),
+                                           F.max("_v").alias("_bmax")))
+    spec = Window.partitionBy(*keys) if keys else Window
+    cum = hist.withColumn("_cum", F.sum("_c").over(spec.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)))
+    hit = cum.where(F.col("_cum") >= F.col("_r")).groupBy(*keys, "_r").agg(
+        F.min_by("_bmin", "_b").alias("_lo"), F.min_by("_bmax", "_b").alias("_hi"))
+    return hit
+
+
 def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
-                   out: str = "quantile", accuracy: int = 10_000) -> DataFrame:
+                   out: str = "quantile", accuracy: int = 10_000, refine: int = 0) -> DataFrame:
     """Per group of ``keys``: the smallest non-NULL ``value`` v such that at least
     ``q`` of the group's non-NULL values are <= v (see ``resolve_quantile``)."""
     keys = list(keys)
     sketch = df.groupBy(*keys).agg(*quantile_sketch(value, q, accuracy))
-    return resolve_quantile(df, sketch, keys, value, q, out, accuracy)
+    return resolve_quantile(df, sketch, keys, value, q, out, accuracy, refine)

@@ -43,11 +43,13 @@ def test_global_rank_ascending(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("q", [0.0, 0.01, 0.5, 0.95, 1.0])
-def test_exact_quantile_equals_brute_force(spark, q):
+@pytest.mark.parametrize("q,refine", [(0.0, 0), (0.01, 0), (0.5, 0), (0.95, 0), (1.0, 0), (0.5, 16), (0.95, 7),
+                                      (0.01, 3)])
+def test_exact_quantile_equals_brute_force(spark, q, refine):
     rows = skewed_values()
     df = spark.createDataFrame(rows, "id long, g string, v double")
-    got = {r["g"]: r["x"] for r in exact_quantile(df, ["g"], "v", q, out="x", accuracy=100).collect()}
+    got = {r["g"]: r["x"] for r in exact_quantile(df, ["g"], "v", q, out="x", accuracy=100,
+                                                  refine=refine).collect()}
     groups = {}
     for _, g, v in rows:
         if v is not None:
@@ -56,7 +58,7 @@ def test_exact_quantile_equals_brute_force(spark, q):
         values.sort()
         rank = max(1, math.ceil(q * len(values)))
         assert got[g] == values[rank - 1], (g, q)
-    whole = exact_quantile(df, [], "v", q, out="x", accuracy=100).first()["x"]
+    whole = exact_quantile(df, [], "v", q, out="x", accuracy=100, refine=refine).first()["x"]
     every = sorted(v for _, _, v in rows if v is not None)
     assert whole == every[max(1, math.ceil(q * len(every))) - 1]
 
