@@ -242,9 +242,10 @@ def price_realization(tx: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def customer_tiers(e: DataFrame, tiers: Sequence[tuple[int, str]] = CUSTOMER_TIERS,
-                   rest: str = CUSTOMER_TIER_REST) -> DataFrame:
-    """customer_id -> customer_tier by global spending rank over enriched rows."""
-    spent = e.groupBy("customer_id").agg(F.sum("revenue").alias("total_spent"))
+                   rest: str = CUSTOMER_TIER_REST, revenue_col: str = "revenue") -> DataFrame:
+    """customer_id -> customer_tier by global spending rank. ``e`` holds
+    enriched rows, or any finer per-customer partial sums in ``revenue_col``."""
+    spent = e.groupBy("customer_id").agg(F.sum(revenue_col).alias("total_spent"))
     ranked = global_rank(spent, "total_spent", out="_tier_rank")
     return ranked.select("customer_id", rank_tiers(F.col("_tier_rank"), tiers, rest).alias("customer_tier"))
 
@@ -256,10 +257,10 @@ def customer_tier_channel_mix(tx: DataFrame) -> DataFrame:
     per-customer rows only and a hot customer costs one row, not a third of the
     table.
     """
-    e = enrich(tx)
-    per = e.groupBy("customer_id", "channel").agg(
+    per = enrich(tx).groupBy("customer_id", "channel").agg(
         F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_rows"))
-    tiers = customer_tiers(e)
+    # Customer totals come from the per-channel sums: one scan of the table.
+    tiers = customer_tiers(per, revenue_col="_rev")
     joined = join_on_keys(per, tiers, ["customer_id"])
     return joined.groupBy("customer_tier", "channel").agg(
         F.sum("_rev").alias("revenue"), F.sum("_rows").alias("transactions"),
