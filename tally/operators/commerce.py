@@ -48,7 +48,7 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
     """Per product: revenue, profit, volume, mean price, revenue volatility (sample
     standard deviation), exact lower median revenue, revenue rank and tier."""
     e = enrich(tx)
-    # One pass gives the totals and the median's sketch; a second resolves the median.
+    # One pass gives the totals and the median's sketch; later passes resolve the median.
     totals = e.groupBy("product").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
