@@ -1,4 +1,5 @@
-"""Join helpers: NULL-safe key joins and size-checked broadcasts."""
+"""Join and partitioning helpers: NULL-safe key joins and spreading of
+inputs that arrive in too few partitions."""
 
 from __future__ import annotations
 
@@ -36,13 +37,6 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.select(*key_cols, *rest_l, *rest_r)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows``
-    rows; a larger side is left to the planner (sort-merge or shuffled hash)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it arrives in fewer
     partitions than that, so heavy per-row work (such as splitting large text
