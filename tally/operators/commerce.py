@@ -28,9 +28,8 @@ PRODUCT_TIER_REST = "Average Performer"
 CUSTOMER_TIERS = ((100, "VIP"), (300, "Premium"), (600, "Standard"))
 CUSTOMER_TIER_REST = "Basic"
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-# Exact medians and percentiles run over one product or the whole table, so a
-# group can hold a large share of all rows: narrow the sketch bracket into this
-# many value ranges before ordering values.
+# The anomaly percentile runs over the whole table, so its sketch bracket is
+# narrowed into this many value ranges before values are ordered.
 QUANTILE_REFINE = 1024
 
 
@@ -48,7 +47,7 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
     """Per product: revenue, profit, volume, mean price, revenue volatility (sample
     standard deviation), exact lower median revenue, revenue rank and tier."""
     e = enrich(tx)
-    # One pass gives the totals and the median's sketch; later passes resolve the median.
+    # One pass gives the totals and the median's sketch; a second resolves the median.
     totals = e.groupBy("product").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
@@ -56,7 +55,7 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
         F.avg("unit_price").alias("avg_price"),
         F.stddev_samp("revenue").alias("revenue_volatility"),
         *quantile_sketch("revenue", 0.5))
-    median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue", refine=QUANTILE_REFINE)
+    median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue")
     report = join_on_keys(totals, median, ["product"], how="left")
     # One row per distinct product name: the catalog bounds this, so a
     # single-partition window over it is cheap.

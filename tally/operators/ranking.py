@@ -27,26 +27,35 @@ from tally.session import materialize
 
 
 def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
-                buckets: int | None = None) -> DataFrame:
+                buckets: int | None = None, values_per_bucket: int = 1_000_000) -> DataFrame:
     """Append ``out`` = 1 + number of rows whose ``value`` is strictly better
     (larger when ``descending``). Equal values share a rank, ranks leave gaps, and
     NULL values rank after all others (like ``rank()`` with NULLS LAST).
 
     The input and its distinct-value counts are each read several times, so
     both are written once to the session's shared checkpoint folder instead of
-    being recomputed from their sources.
+    being recomputed from their sources. Unless ``buckets`` is given, there is
+    one bucket per ``values_per_bucket`` distinct values (at most one per
+    shuffle partition), so each bucket's window stays small.
     """
     spark = df.sparkSession
-    nb = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key = F.col(value) if descending else -F.col(value)
     keyed = materialize(df.withColumn("_v", key.cast("double")), "rank-input")
     counts = materialize(keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")), "rank-values")
     known = counts.where(F.col("_v").isNotNull())
+    if buckets:
+        nb = buckets
+    else:
+        most = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        nb = min(most, -(-counts.count() // values_per_bucket))
     # Bucket boundaries over the distinct values: a small, bounded list (nb - 1 numbers).
-    cuts = known.approxQuantile("_v", [i / nb for i in range(1, nb)], 1.0 / (10 * nb))
+    cuts = known.approxQuantile("_v", [i / nb for i in range(1, nb)], 1.0 / (10 * nb)) if nb > 1 else []
     splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
     # NaN, the largest double in Spark's ordering, goes to an extra top bucket.
-    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
+    else:
+        bucketed = known.withColumn("_b", F.when(F.isnan("_v"), F.lit(1.0)).otherwise(F.lit(0.0)))
     in_bucket = Window.partitionBy("_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = bucketed.withColumn("_above_in_bucket", F.sum("_c").over(in_bucket) - F.col("_c"))
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
