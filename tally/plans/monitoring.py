@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tally.operators import monitoring as mon
+from tally.operators.scrapes import scrape_health as health
 from tally.plans.metrics import AT, BAND, GRID, HEAP_PCT, HEAP_VALUES, counter_rates, grid_values
 from tally.sources.tables import read_table
 
@@ -61,6 +62,11 @@ def gauge_trends(spark: SparkSession, root: str) -> DataFrame:
     return mon.gauge_trends(_samples(spark, root), GRID)
 
 
+def scrape_health(spark: SparkSession, root: str) -> DataFrame:
+    """Scrape quality per target and day, from the stored scrape responses."""
+    return health(read_table(spark, root, "scrapes"))
+
+
 def _in(names) -> str:
     return "metric IN (" + ", ".join(f"'{n}'" for n in names) + ")"
 
@@ -167,3 +173,12 @@ SELECT instance, ts, {', '.join(_pick(metric, out) for metric, out in mon.WORKER
 FROM gv GROUP BY instance, ts"""
 
 GAUGE_TRENDS_SQL = f"WITH {grid_values(_in(list(mon.GAUGES)))} SELECT * FROM gv"
+
+SCRAPE_HEALTH_SQL = r"""
+SELECT job, instance, CAST(ts AS DATE) AS day, count(*) AS scrapes,
+  count(*) FILTER (WHERE body IS NULL) AS failed,
+  count(*) FILTER (WHERE body IS NOT NULL AND NOT ends_with(body, chr(10))) AS cut_off,
+  CAST(sum(len(list_filter(string_split(coalesce(body, ''), chr(10)),
+    lambda l: regexp_full_match(regexp_replace(l, '\r$', ''), '([a-zA-Z_:][a-zA-Z0-9_:]*)(\{(?:[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"(?:,[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*")*,?)?\})?[ \t]+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Inf|NaN)')))) AS BIGINT)
+    AS sample_lines
+FROM scrapes GROUP BY ALL"""

@@ -88,11 +88,6 @@ def scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
     return table.drop("day")
 
 
-def scrape_health(spark: SparkSession, root: str) -> DataFrame:
-    from tally.operators.scrapes import scrape_health as health
-    return health(read_table(spark, root, "scrapes"))
-
-
 def customer_profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Upsert all change records into a fresh current-profile table."""
     return versioned.upsert(spark, run_folder(spark, "current_profiles"),
@@ -137,12 +132,3 @@ SELECT p.name, map(regexp_extract_all(p.labels, '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[
                    regexp_extract_all(p.labels, '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"', 2)),
   job, instance, ts, CAST(p.num AS DOUBLE)
 FROM matched"""
-
-SCRAPE_HEALTH_SQL = r"""
-SELECT job, instance, CAST(ts AS DATE) AS day, count(*) AS scrapes,
-  count(*) FILTER (WHERE body IS NULL) AS failed,
-  count(*) FILTER (WHERE body IS NOT NULL AND NOT ends_with(body, chr(10))) AS cut_off,
-  CAST(sum(len(list_filter(string_split(coalesce(body, ''), chr(10)),
-    lambda l: regexp_full_match(regexp_replace(l, '\r$', ''), '([a-zA-Z_:][a-zA-Z0-9_:]*)(\{(?:[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"(?:,[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*")*,?)?\})?[ \t]+([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Inf|NaN)')))) AS BIGINT)
-    AS sample_lines
-FROM scrapes GROUP BY ALL"""

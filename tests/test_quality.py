@@ -3,9 +3,9 @@
 import pytest
 from helpers import check_against_sql
 
-from tally.plans import sales, storage
+from tally.plans import monitoring, sales
 
-CASES = [(storage, "scrape_health", storage.SCRAPE_HEALTH_SQL),
+CASES = [(monitoring, "scrape_health", monitoring.SCRAPE_HEALTH_SQL),
          (sales, "sales_feed_quality", sales.SALES_FEED_QUALITY_SQL)]
 
 
