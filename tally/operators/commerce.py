@@ -130,17 +130,24 @@ def anomaly_stats(e: DataFrame, p: float = 0.95) -> DataFrame:
     return moments.select("mean_revenue", "stddev_revenue").crossJoin(pq)
 
 
-def transaction_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
-    """Rows whose revenue is above the p-quantile (is_high_value) or above
-    mean + sigmas x deviation (is_outlier), with the signed z-score."""
+def flag_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
+    """Every row with revenue, is_high_value (revenue above the exact
+    p-quantile), is_outlier (above mean + sigmas x sample deviation) and the
+    signed z-score. Statistics are table-wide and joined as one broadcast row."""
     e = enrich(tx).select(*TX_COLUMNS, "revenue")
     stats = anomaly_stats(e, p)
-    flagged = e.crossJoin(F.broadcast(stats)).select(
+    return e.crossJoin(F.broadcast(stats)).select(
         *TX_COLUMNS, "revenue",
         F.coalesce(F.col("revenue") > F.col("p_revenue"), F.lit(False)).alias("is_high_value"),
         F.coalesce(F.col("revenue") > F.col("mean_revenue") + F.lit(sigmas) * F.col("stddev_revenue"),
                    F.lit(False)).alias("is_outlier"),
         F.try_divide(F.col("revenue") - F.col("mean_revenue"), F.col("stddev_revenue")).alias("anomaly_score"))
+
+
+def transaction_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
+    """Rows whose revenue is above the p-quantile (is_high_value) or above
+    mean + sigmas x deviation (is_outlier), with the signed z-score."""
+    flagged = flag_anomalies(tx, p, sigmas)
     return flagged.where(F.col("is_high_value") | F.col("is_outlier"))
 
 
@@ -266,15 +273,25 @@ def customer_tier_channel_mix(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"))
 
 
-def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
-    """Anomalous rows, their flags and revenue per customer tier."""
-    e = enrich(tx)
-    per = transaction_anomalies(tx, p, sigmas).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n"),
+def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0,
+                               tiers: Sequence[tuple[int, str]] = CUSTOMER_TIERS,
+                               rest: str = CUSTOMER_TIER_REST) -> DataFrame:
+    """Anomalous rows, their flags and revenue per customer tier.
+
+    One pass over the flagged rows gives each customer's total spend (for the
+    tier) and anomaly counts together, so the table is not read again for the
+    tiers and a hot customer is one row before any join.
+    """
+    flagged = flag_anomalies(tx, p, sigmas)
+    anomalous = F.col("is_high_value") | F.col("is_outlier")
+    per = flagged.groupBy("customer_id").agg(
+        F.sum("revenue").alias("total_spent"),
+        F.count_if(anomalous).alias("_n"),
         F.count_if("is_high_value").alias("_hv"),
         F.count_if("is_outlier").alias("_out"),
-        F.sum("revenue").alias("_rev"))
-    joined = join_on_keys(per, customer_tiers(e), ["customer_id"])
-    return joined.groupBy("customer_tier").agg(
+        F.sum(F.when(anomalous, F.col("revenue"))).alias("_rev"))
+    ranked = global_rank(per, "total_spent", out="_tier_rank")
+    tiered = ranked.where(F.col("_n") > 0).withColumn("customer_tier", rank_tiers(F.col("_tier_rank"), tiers, rest))
+    return tiered.groupBy("customer_tier").agg(
         F.sum("_n").alias("anomalies"), F.sum("_hv").alias("high_value"),
         F.sum("_out").alias("outliers"), F.sum("_rev").alias("anomaly_revenue"))
