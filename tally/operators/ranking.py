@@ -70,12 +70,14 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
                  .drop("_v", "_vrank", "_known")
 
 
-def _rank_target(q: float, n: str) -> object:
-    """ceil(q * n) in exact integer arithmetic."""
+def _rank_target(q: float, n: str) -> Column:
+    """max(1, ceil(q * n)) in exact integer arithmetic: the rank (1-based) of the
+    smallest value with at least q of the values at or below it."""
     frac = Fraction(str(q)).limit_denominator(1_000_000)
     num, den = frac.numerator, frac.denominator
-    return ((F.col(n) * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long") if den > 1 \
+    rank = ((F.col(n) * F.lit(num) + F.lit(den - 1)) / F.lit(den)).cast("long") if den > 1 \
         else (F.col(n) * F.lit(num)).cast("long")
+    return F.greatest(rank, F.lit(1).cast("long"))
 
 
 def quantile_sketch(value: str, q: float, accuracy: int = 10_000) -> list[Column]:
@@ -123,8 +125,14 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
     spec = Window.partitionBy(*keys) if keys else Window
     order = spec.orderBy(F.asc_nulls_first("_cv")).rowsBetween(Window.unboundedPreceding, 0)
     cum = candidates.withColumn("_cum", F.sum("_c").over(order))
-    return cum.groupBy(*keys).agg(
-        F.min(F.when((F.col("_cum") >= F.col("_r")) & F.col("_cv").isNotNull(), F.col("_cv"))).alias(out))
+    found = cum.groupBy(*keys).agg(
+        F.min(F.when((F.col("_cum") >= F.col("_r")) & F.col("_cv").isNotNull(), F.col("_cv"))).alias(out),
+        F.coalesce(F.max(F.when(F.col("_cv").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
+        F.max("_r").alias("_r"))
+    # The bracket is exact only if it holds the target rank; check it rather than trust the sketch.
+    missed = F.col(out).isNull() | (F.col("_below") >= F.col("_r"))
+    return found.select(*keys, F.when(missed, F.raise_error(F.lit("quantile bracket missed the target rank")))
+                        .otherwise(F.col(out)).alias(out))
 
 
 def _narrow_bracket(joined: DataFrame, keys: list[str], buckets: int) -> DataFrame:

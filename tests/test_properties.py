@@ -125,3 +125,13 @@ def test_generated_transactions_are_deterministic(spark):
                   F.max("discount"), F.countDistinct("product")).first()
     assert stats[0] >= 1 and stats[1] <= 10 and stats[2] >= 100 and stats[3] <= 2000
     assert stats[4] <= 0.3 and stats[5] == 5
+
+
+def test_a_missed_bracket_fails_loudly(spark):
+    from tally.operators.ranking import resolve_quantile
+    df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")
+    # A deliberately wrong sketch whose bracket lies above the true median.
+    sketch = spark.createDataFrame([(100, 1.0, 100.0, [80.0, 90.0])],
+                                   "_qn long, _qmin double, _qmax double, _qb array<double>")
+    with pytest.raises(Exception, match="bracket"):
+        resolve_quantile(df, sketch, [], "v", 0.5, out="x").collect()
