@@ -167,6 +167,7 @@ def combine_series(samples: DataFrame, left: str, right: str, op: str = "+", gri
 
 
 def scale_series(v: DataFrame, factor: float) -> DataFrame:
+    """Grid values multiplied by a constant (NaN stays NaN)."""
     return v.withColumn("value", F.col("value") * F.lit(factor))
 
 
@@ -179,6 +180,7 @@ def passes(value: Column, op: str, k: float) -> Column:
 
 
 def filter_series(v: DataFrame, op: str = "<", k: float = 1.0) -> DataFrame:
+    """Grid points whose value passes ``value op k``, values unchanged."""
     return v.where(passes(F.col("value"), op, k))
 
 
@@ -194,6 +196,7 @@ def label_values(samples: DataFrame, labels: Sequence[str] = ("job", "instance")
 
 def threshold_bands(v: DataFrame, steps: Sequence[tuple[float, str]] = HEAP_BANDS, base: str = "green",
                     column: str = "value", out: str = "band") -> DataFrame:
+    """Append a display band for ``column`` (NULL for NULL or NaN)."""
     return v.withColumn(out, band(F.col(column), steps, base))
 
 

@@ -144,11 +144,13 @@ def heap_pct(samples: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
 
 
 def high_heap_usage(samples: DataFrame, grid: Grid = DEFAULT_GRID, limit: float = 80.0) -> DataFrame:
+    """Series and grid points whose heap used exceeds ``limit`` percent of the maximum."""
     return heap_pct(samples, grid).where(m.passes(F.col("heap_pct"), ">", limit))
 
 
 def sustained_high_heap(samples: DataFrame, grid: Grid = DEFAULT_GRID, limit: float = 80.0,
                         hold: int = 300) -> DataFrame:
+    """Pending and firing states while heap use stays above ``limit`` percent for ``hold`` seconds."""
     runs = m.sustained(heap_pct(samples, grid), m.passes(F.col("heap_pct"), ">", limit), hold, grid)
     return runs.select("job", "instance", "ts", "heap_pct", "state", "active_since")
 
@@ -199,4 +201,5 @@ def worker_resources(samples: DataFrame, grid: Grid = DEFAULT_GRID, job: str = "
 
 
 def gauge_trends(samples: DataFrame, grid: Grid = DEFAULT_GRID, gauges: Sequence[str] = GAUGES) -> DataFrame:
+    """Grid values of the plain gauges, one row per series and point with a value."""
     return m.resample(samples.where(F.col("metric").isin(list(gauges))), grid)

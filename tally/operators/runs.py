@@ -25,6 +25,7 @@ def _rate(num: Column, den: Column) -> Column:
 
 
 def success_rate(states: DataFrame) -> DataFrame:
+    """Per flow: runs, finished runs, successes and the success percentage."""
     per = states.groupBy("flow").agg(
         F.count(F.lit(1)).alias("total_runs"), F.count("succeeded").alias("finished_runs"),
         F.count_if("succeeded").alias("succeeded_runs"))
@@ -32,6 +33,7 @@ def success_rate(states: DataFrame) -> DataFrame:
 
 
 def durations(states: DataFrame) -> DataFrame:
+    """Per flow: timed runs, mean and longest duration, and mean wait before start (seconds)."""
     d = states.select("flow", seconds_between("ended_at", "started_at").alias("_d"),
                       seconds_between("started_at", "queued_at").alias("_w"))
     return d.groupBy("flow").agg(F.count("_d").alias("timed_runs"), F.avg("_d").alias("mean_duration_s"),

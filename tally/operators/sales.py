@@ -11,6 +11,7 @@ from tally.functions.exprs import pct_change
 
 
 def category_summary(sales: DataFrame) -> DataFrame:
+    """Per category: rows, total and mean of the amounts."""
     return sales.groupBy("category").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount").alias("total_sales"),
@@ -18,6 +19,7 @@ def category_summary(sales: DataFrame) -> DataFrame:
 
 
 def region_summary(sales: DataFrame) -> DataFrame:
+    """Per region: rows and total of the amounts."""
     return sales.groupBy("region").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("amount").alias("total_sales"))

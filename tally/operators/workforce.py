@@ -13,6 +13,7 @@ AGE_BAND_REST = "Senior"
 
 
 def distinct_employees(emp: DataFrame) -> DataFrame:
+    """One row per employee_id (repeated rows are copies)."""
     return emp.dropDuplicates(["employee_id"])
 
 
@@ -51,6 +52,7 @@ def workforce_summary(emp: DataFrame) -> DataFrame:
 
 
 def department_age_matrix(emp: DataFrame) -> DataFrame:
+    """Headcount and mean salary per department and age band."""
     return with_age_group(distinct_employees(emp)).groupBy("department", "age_group").agg(
         F.count(F.lit(1)).alias("employees"), F.avg("salary").alias("avg_salary"))
 
