@@ -1,7 +1,7 @@
 """Join of documents whose word shingles overlap, by parity sketches.
 
-A document is the set of its distinct word shingles. Its sketch has as many
-sections as two linked documents of its size can differ in shingles, plus one.
+A document is the set of its distinct word shingles. Its sketch has more
+sections than two linked documents of its size can differ in shingles.
 Every shingle is XOR-ed, as a 64-bit hash, into the section that it falls into.
 A shingle held by one document only can change one section only, so the number
 of sections in which two sketches differ is at most the size of the symmetric
@@ -29,7 +29,8 @@ from tally.llm.tables import words_of
 from tally.session import materialize
 
 #: Each size band ends at this many times the end of the one before.
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.25
+_CUTS = 4
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -82,19 +83,26 @@ def _bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
 def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two linked documents share at least one: band, section and the section's parity.
 
-    Sections that are empty on both sides agree but say nothing, so there are a few more sections than needed. A
-    document that still fills too few to be sure adds its first shingles in hash order as keys; two such documents
-    must share one of those."""
+    A section with fewer than two shingles says little: many documents agree in it through one common line. There are
+    some more sections than needed, so such weak ones can be left out unless a document has too many. It then cuts its
+    shingles anew, up to ``_CUTS`` times, and at last adds its first shingles in hash order. Two linked documents share
+    a strong section of the first cut in which one of them has few enough weak ones, or one of those shingles."""
     keys = []
     for band, apart in _bands(len(shingles), percent) if len(shingles) else ():
-        count = apart + 1 + (1 + apart // 12 if apart else 0)
-        place = shingles % np.uint64(count)
-        order = np.argsort(place, kind="stable")
-        filled, start = np.unique(place[order], return_index=True)
-        keys.append(_mix(np.bitwise_xor.reduceat(shingles[order], start) + _mix(filled + np.uint64(band << 40))))
-        if len(filled) <= apart:
+        spare = 1 + apart // 8 if apart else 0
+        count = apart + 1 + spare
+        for cut in range(_CUTS):
+            place = _mix(shingles + np.uint64(cut)) % np.uint64(count)
+            order = np.argsort(place, kind="stable")
+            filled, start, held = np.unique(place[order], return_index=True, return_counts=True)
+            strong = held > min(1, apart)
+            parity = np.bitwise_xor.reduceat(shingles[order], start)[strong]
+            keys.append(_mix(parity + _mix(filled[strong] + np.uint64(band << 40 | cut << 36))))
+            if count - np.count_nonzero(strong) <= spare:
+                break
+        else:
             first = len(shingles) - -(-len(shingles) * percent // 100) + 1
-            keys.append(_mix(shingles[:first] ^ np.uint64((band << 40) + 1)))
+            keys.append(_mix(shingles[:first] ^ np.uint64(band << 40 | 1)))
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
