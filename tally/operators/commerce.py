@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.exprs import as_utc_instant, pct_change, rank_tiers, revenue, utc_date, utc_month
@@ -19,6 +19,7 @@ from tally.operators.merge import current_profiles
 from tally.operators.ranking import global_rank, quantile_sketch, resolve_quantile
 from tally.operators.relational import join_on_keys
 from tally.operators.sequence import next_later_time
+from tally.session import materialize
 
 TX_COLUMNS = ["transaction_id", "product", "region", "channel", "quantity", "unit_price",
               "discount", "transaction_date", "customer_id"]
@@ -48,19 +49,16 @@ def product_performance(tx: DataFrame, tiers: Sequence[tuple[int, str]] = PRODUC
     standard deviation), exact lower median revenue, revenue rank and tier."""
     e = enrich(tx)
     # One pass gives the totals and the median's sketch; a second resolves the median.
-    totals = e.groupBy("product").agg(
+    totals = materialize(e.groupBy("product").agg(
         F.sum("revenue").alias("total_revenue"),
         F.sum("profit").alias("total_profit"),
         F.count("transaction_id").alias("total_transactions"),
         F.avg("unit_price").alias("avg_price"),
         F.stddev_samp("revenue").alias("revenue_volatility"),
-        *quantile_sketch("revenue", 0.5))
+        *quantile_sketch("revenue", 0.5)), "product-totals")
     median = resolve_quantile(e, totals, ["product"], "revenue", 0.5, out="median_revenue")
     report = join_on_keys(totals, median, ["product"], how="left")
-    # One row per distinct product name: the catalog bounds this, so a
-    # single-partition window over it is cheap.
-    ranked = report.withColumn(
-        "revenue_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("total_revenue"))))
+    ranked = global_rank(report, "total_revenue", out="revenue_rank")
     return ranked.select(
         "product", "total_revenue", "total_profit", "total_transactions", "avg_price",
         "revenue_volatility", "median_revenue", "revenue_rank",
@@ -80,10 +78,16 @@ def regional_growth(tx: DataFrame, grain: str = "day") -> DataFrame:
     return prev.withColumn("growth_rate", pct_change(F.col("monthly_revenue"), F.col("prev_month_revenue")))
 
 
+def exact_sum(column: str) -> Column:
+    """Sum of amounts as decimals, which doesn't depend on the order of the rows: customers who spent the same share a
+    rank. Partial sums can be summed again."""
+    return F.sum(F.col(column).try_cast("decimal(28,8)"))
+
+
 def customer_totals(e: DataFrame) -> DataFrame:
     """Spend, frequency and last purchase per customer_id of enriched rows."""
     return e.groupBy("customer_id").agg(
-        F.sum("revenue").alias("total_spent"),
+        exact_sum("revenue").cast("double").alias("total_spent"),
         F.count("transaction_id").alias("transaction_count"),
         F.avg("revenue").alias("avg_transaction_value"),
         F.max("transaction_date").alias("last_purchase_date"))
@@ -123,9 +127,9 @@ def channel_effectiveness(tx: DataFrame) -> DataFrame:
 
 
 def anomaly_stats(e: DataFrame, p: float = 0.95) -> DataFrame:
-    """One row: mean, sample deviation and exact p-quantile of non-NULL revenue."""
-    moments = e.agg(F.avg("revenue").alias("mean_revenue"),
-                    F.stddev_samp("revenue").alias("stddev_revenue"), *quantile_sketch("revenue", p))
+    """One row: mean, sample deviation and exact p-quantile of non-NULL revenue; all NULL without any."""
+    moments = materialize(e.agg(F.avg("revenue").alias("mean_revenue"), F.stddev_samp("revenue").alias("stddev_revenue"),
+                                *quantile_sketch("revenue", p)), "revenue-moments")
     pq = resolve_quantile(e, moments, [], "revenue", p, out="p_revenue", refine=QUANTILE_REFINE)
     return moments.select("mean_revenue", "stddev_revenue").crossJoin(pq)
 
@@ -163,17 +167,15 @@ def revenue_quantiles_approx(tx: DataFrame, accuracy: int = 10_000) -> DataFrame
 def with_customer_profile(tx: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left-join every transaction to its customer's current profile.
 
-    Rows with a NULL customer_id bypass the join (they can never match, and as
-    one join key they would all hash to one task); the hot-customer side of the
-    join is left to adaptive skew splitting.
+    Rows with a NULL customer_id match nothing; a second join key scatters them,
+    as they would otherwise all go to one task. The hot-customer side of the join
+    is left to adaptive skew splitting.
     """
     cur = current_profiles(profiles).select(
-        "customer_id", "full_name", "segment", F.col("region").alias("profile_region"))
-    keyed = tx.where(F.col("customer_id").isNotNull())
-    matched = keyed.join(cur, "customer_id", "left").select(*TX_COLUMNS, "full_name", "segment", "profile_region")
-    orphans = tx.where(F.col("customer_id").isNull()).select(
-        *TX_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in ("full_name", "segment", "profile_region")])
-    return matched.unionByName(orphans)
+        "customer_id", "full_name", "segment", F.col("region").alias("profile_region"), F.lit(0).alias("_scatter"))
+    scatter = F.when(F.col("customer_id").isNull(), F.hash("transaction_id", "transaction_date")).otherwise(0)
+    return (tx.withColumn("_scatter", scatter).join(cur, ["customer_id", "_scatter"], "left")
+            .select(*TX_COLUMNS, "full_name", "segment", "profile_region"))
 
 
 def top_transactions(tx: DataFrame, k: int = 5) -> DataFrame:
@@ -251,7 +253,7 @@ def customer_tiers(e: DataFrame, tiers: Sequence[tuple[int, str]] = CUSTOMER_TIE
                    rest: str = CUSTOMER_TIER_REST, revenue_col: str = "revenue") -> DataFrame:
     """customer_id -> customer_tier by global spending rank. ``e`` holds
     enriched rows, or any finer per-customer partial sums in ``revenue_col``."""
-    spent = e.groupBy("customer_id").agg(F.sum(revenue_col).alias("total_spent"))
+    spent = e.groupBy("customer_id").agg(exact_sum(revenue_col).cast("double").alias("total_spent"))
     ranked = global_rank(spent, "total_spent", out="_tier_rank")
     return ranked.select("customer_id", rank_tiers(F.col("_tier_rank"), tiers, rest).alias("customer_tier"))
 
@@ -264,9 +266,9 @@ def customer_tier_channel_mix(tx: DataFrame) -> DataFrame:
     table.
     """
     per = enrich(tx).groupBy("customer_id", "channel").agg(
-        F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("_rows"))
+        F.sum("revenue").alias("_rev"), exact_sum("revenue").alias("_spent"), F.count(F.lit(1)).alias("_rows"))
     # Customer totals come from the per-channel sums: one scan of the table.
-    tiers = customer_tiers(per, revenue_col="_rev")
+    tiers = customer_tiers(per, revenue_col="_spent")
     joined = join_on_keys(per, tiers, ["customer_id"])
     return joined.groupBy("customer_tier", "channel").agg(
         F.sum("_rev").alias("revenue"), F.sum("_rows").alias("transactions"),
@@ -285,7 +287,7 @@ def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2
     flagged = flag_anomalies(tx, p, sigmas)
     anomalous = F.col("is_high_value") | F.col("is_outlier")
     per = flagged.groupBy("customer_id").agg(
-        F.sum("revenue").alias("total_spent"),
+        exact_sum("revenue").cast("double").alias("total_spent"),
         F.count_if(anomalous).alias("_n"),
         F.count_if("is_high_value").alias("_hv"),
         F.count_if("is_outlier").alias("_out"),

@@ -88,11 +88,11 @@ def select_series(samples: DataFrame, name_regex: str | None = None, equals: Map
     ``equals`` and fully match ``matches``. Omitted parts select everything."""
     cond = F.lit(True)
     if name_regex is not None:
-        cond = cond & F.col("metric").rlike(f"^(?:{name_regex})$")
+        cond = cond & F.col("metric").rlike(rf"^(?:{name_regex})\z")
     for label, value in (equals or {}).items():
         cond = cond & (F.col(label) == F.lit(value))
     for label, regex in (matches or {}).items():
-        cond = cond & F.col(label).rlike(f"^(?:{regex})$")
+        cond = cond & F.col(label).rlike(rf"^(?:{regex})\z")
     return samples.where(cond)
 
 
@@ -104,9 +104,12 @@ def one_per_instant(samples: DataFrame, keys: Sequence[str] = SERIES) -> DataFra
 
 
 def _expand(samples: DataFrame, grid: Grid, reach_s: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Each sample at every grid point it can serve. Of the samples between two grid points only the latest can serve
+    any (the larger value of equal instants), so only that one leaves its task."""
     first, last = grid.points_covered(F.col("ts"), reach_s)
-    once = one_per_instant(samples.where(grid.relevant(F.col("ts"), reach_s)), keys)
-    return (once.withColumns({"_k0": first, "_k1": last}).where(F.col("_k0") <= F.col("_k1"))
+    latest = (samples.where(grid.relevant(F.col("ts"), reach_s)).groupBy(*keys, first.alias("_k0"))
+              .agg(F.max(F.struct("ts", "value")).alias("_s")).select(*keys, "_k0", "_s.ts", "_s.value"))
+    return (latest.withColumn("_k1", last).where(F.col("_k0") <= F.col("_k1"))
             .withColumn("_k", F.explode(F.sequence("_k0", "_k1"))).drop("_k0", "_k1"))
 
 
@@ -155,7 +158,9 @@ def combine_series(samples: DataFrame, left: str, right: str, op: str = "+", gri
                    on: Sequence[str] = ("job", "instance")) -> DataFrame:
     """left op right per matching series and grid point; both must have a value.
     Division by zero gives NULL."""
-    wide = resample_wide(samples, {left: "_l", right: "_r"}, grid, on)
+    wide = resample_wide(samples, {left: "_l"} if left == right else {left: "_l", right: "_r"}, grid, on)
+    if left == right:
+        wide = wide.withColumn("_r", F.col("_l"))
     if op == "+":
         value = F.col("_l") + F.col("_r")
     elif op == "/":

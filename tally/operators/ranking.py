@@ -26,40 +26,30 @@ from tally.operators.relational import join_on_keys
 from tally.session import materialize
 
 
-def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True,
-                buckets: int | None = None, values_per_bucket: int = 1_000_000) -> DataFrame:
+def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True, buckets: int = 200) -> DataFrame:
     """Append ``out`` = 1 + number of rows whose ``value`` is strictly better
     (larger when ``descending``). Equal values share a rank, ranks leave gaps, and
     NULL values rank after all others (like ``rank()`` with NULLS LAST).
 
     The input and its distinct-value counts are each read several times, so
     both are written once to the session's shared checkpoint folder instead of
-    being recomputed from their sources. Unless ``buckets`` is given, there is
-    one bucket per ``values_per_bucket`` distinct values (at most one per
-    shuffle partition), so each bucket's window stays small.
+    being recomputed from their sources. The distinct values are ordered in
+    ``buckets`` tasks; raise it with their number, so that one bucket's share
+    fits a task.
     """
-    spark = df.sparkSession
     key = F.col(value) if descending else -F.col(value)
     keyed = materialize(df.withColumn("_v", key.cast("double")), "rank-input")
     counts = materialize(keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")), "rank-values")
     known = counts.where(F.col("_v").isNotNull())
-    if buckets:
-        nb = buckets
-    else:
-        most = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        nb = min(most, -(-counts.count() // values_per_bucket))
-    # Bucket boundaries over the distinct values: a small, bounded list (nb - 1 numbers).
-    cuts = known.approxQuantile("_v", [i / nb for i in range(1, nb)], 1.0 / (10 * nb)) if nb > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
+    # Bucket boundaries over the distinct values: a small, bounded list. Zero is always one, as there must be one.
+    cuts = known.approxQuantile("_v", [i / buckets for i in range(1, buckets)], 1.0 / (10 * buckets))
+    splits = sorted({float("-inf"), 0.0, float("inf"), *(c for c in cuts if c == c)})
     # NaN, the largest double in Spark's ordering, goes to an extra top bucket.
-    if len(splits) > 2:
-        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
-    else:
-        bucketed = known.withColumn("_b", F.when(F.isnan("_v"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
     in_bucket = Window.partitionBy("_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = bucketed.withColumn("_above_in_bucket", F.sum("_c").over(in_bucket) - F.col("_c"))
     per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
-    # nb + 1 rows at most: one partition is fine for the running total over buckets.
+    # One row per bucket: one partition is fine for the running total over buckets.
     higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select("_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_off"))
     value_rank = (ranked.join(F.broadcast(offsets), "_b")
@@ -90,10 +80,12 @@ def quantile_sketch(value: str, q: float, accuracy: int = 10_000) -> list[Column
 
 
 def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], value: str, q: float,
-                     out: str = "quantile", accuracy: int = 10_000, refine: int = 0) -> DataFrame:
+                     out: str = "quantile", accuracy: int = 10_000, refine: int = 0,
+                     broadcast_groups: int = 100_000) -> DataFrame:
     """Exact quantile per group from the groups' ``quantile_sketch`` columns:
     the smallest non-NULL value v with at least ``q`` of the group's non-NULL
-    values <= v. Groups with no value are absent.
+    values <= v. Groups with no value are absent; without keys, no value at
+    all gives one row with NULL.
 
     The sketch's rank error is at most n/accuracy, so the answer lies between
     its quantiles at q -/+ 4/accuracy; only values inside that bracket are
@@ -103,6 +95,10 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
     value ranges, counts each, and keeps only the range holding the target
     rank, so the rows finally ordered shrink by about B times; use it when a
     single group holds a very large share of the rows.
+
+    The groups' brackets are written and counted first: up to
+    ``broadcast_groups`` of them are broadcast, so the rows stay where they
+    are; more are joined by key.
     """
     keys = list(keys)
     delta = 4.0 / accuracy
@@ -110,10 +106,15 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
         *keys, _rank_target(q, "_qn").alias("_r"),
         (F.col("_qmin") if q - delta <= 0 else F.col("_qb")[0]).alias("_lo"),
         (F.col("_qmax") if q + delta >= 1 else F.col("_qb")[1]).alias("_hi"))
+    if keys:
+        stats = materialize(stats, "quantile-brackets")
+        few = stats.count() <= broadcast_groups
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
 
     def attach(bounds: DataFrame) -> DataFrame:
-        return join_on_keys(base, bounds, keys) if keys else base.crossJoin(F.broadcast(bounds))
+        if not keys:
+            return base.crossJoin(F.broadcast(bounds))
+        return join_on_keys(base, F.broadcast(bounds) if few else bounds, keys)
 
     joined = attach(stats)
     if refine:
@@ -130,7 +131,7 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
         F.coalesce(F.max(F.when(F.col("_cv").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
         F.max("_r").alias("_r"))
     # The bracket is exact only if it holds the target rank; check it rather than trust the sketch.
-    missed = F.col(out).isNull() | (F.col("_below") >= F.col("_r"))
+    missed = F.col("_r").isNotNull() & (F.col(out).isNull() | (F.col("_below") >= F.col("_r")))
     return found.select(*keys, F.when(missed, F.raise_error(F.lit("quantile bracket missed the target rank")))
                         .otherwise(F.col(out)).alias(out))
 

@@ -1,5 +1,4 @@
-"""Join and partitioning helpers: NULL-safe key joins and spreading of
-inputs that arrive in too few partitions."""
+"""NULL-safe joins on equally named keys."""
 
 from __future__ import annotations
 
@@ -35,15 +34,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if how in ("left_semi", "semi", "left_anti", "anti"):
         return joined.select(*key_cols, *rest_l)
     return joined.select(*key_cols, *rest_l, *rest_r)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
-    partitions than that, so heavy per-row work (such as splitting large text
-    bodies) is not left to a few tasks. Inputs that already arrive in enough
-    splits, and streams (whose micro-batches follow their source files), are
-    passed through without a shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.exprs import utc_date
-from tally.operators.relational import spread
 
 NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
 LABEL = r'[a-zA-Z_][a-zA-Z0-9_]*="(?:[^"\\]|\\.)*"'
 LABELS = r"\{(?:" + LABEL + r"(?:," + LABEL + r")*,?)?\}"
-NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?Inf|NaN"
-SAMPLE_LINE = r"^(" + NAME + r")(" + LABELS + r")?[ \t]+(" + NUMBER + r")$"
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]Inf|NaN"
+SAMPLE_LINE = r"^(" + NAME + r")(" + LABELS + r")?[ \t]+(" + NUMBER + r")\z"
 LABEL_PAIR = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
 
 
@@ -28,7 +27,7 @@ def parse_scrapes(scrapes: DataFrame) -> DataFrame:
     up = scrapes.select(
         F.lit("up").alias("metric"), F.create_map().cast("map<string,string>").alias("labels"),
         "job", "instance", "ts", F.when(F.col("body").isNotNull(), 1.0).otherwise(0.0).alias("value"))
-    raw = (spread(scrapes.where(F.col("body").isNotNull()))
+    raw = (scrapes.where(F.col("body").isNotNull())
            .select("job", "instance", "ts", F.explode(F.split("body", "\n")).alias("line")))
     # Cheap string tests first: drop a trailing carriage return, blank lines and comments.
     line = F.col("line")
@@ -60,7 +59,7 @@ def scrape_health(scrapes: DataFrame) -> DataFrame:
     sample lines that parse."""
     cut = F.col("body").isNotNull() & ~F.col("body").endswith("\n")
     parsed = F.size(F.filter(F.split(F.coalesce(F.col("body"), F.lit("")), "\n"),
-                             lambda line: F.regexp_replace(line, "\r$", "").rlike(SAMPLE_LINE)))
+                             lambda line: F.regexp_replace(line, r"\r\z", "").rlike(SAMPLE_LINE)))
     return scrapes.groupBy("job", "instance", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("scrapes"),
         F.count_if(F.col("body").isNull()).alias("failed"),

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 # Text form of timestamps in CSV and JSON files: ISO 8601 with microseconds and offset.
 MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Stands for a quoted empty field while it is read, which Spark would otherwise not tell from a missing one.
+_EMPTY = "\x00"
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False) -> None:
     """Replace ``path`` with ``df`` as CSV. Partitions are written in parallel;
@@ -21,14 +24,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     # Writers trim surrounding white space by default; values must stay as stored.
     (out.write.mode("overwrite").option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampFormat", MICROS_TIMESTAMP).csv(path))
+     .option("escape", '"').option("timestampFormat", MICROS_TIMESTAMP).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Read CSV with a declared schema, never inferring; an empty field is NULL."""
-    return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
+    """Read CSV with a declared schema, never inferring. A bare empty field is NULL and a quoted one an empty text;
+    quoted values may hold line breaks."""
+    read = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("timestampFormat", MICROS_TIMESTAMP).csv(path))
+            .option("escape", '"').option("emptyValue", _EMPTY).option("timestampFormat", MICROS_TIMESTAMP).csv(path))
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -82,7 +88,7 @@ def audit_reports(spark: SparkSession, root: str, schemas: Mapping[str, T.Struct
     for name, schema in schemas.items():
         path = f"{root.rstrip('/')}/{name}"
         df = read_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).format(fmt).load(path)
-        stats = df.select(F.col("_metadata.file_path").alias("_f")).agg(
+        stats = df.select(F.input_file_name().alias("_f")).agg(
             F.count_distinct("_f").alias("files"), F.count(F.lit(1)).alias("rows"))
         parts.append(stats.select(F.lit(name).alias("report"), "files", "rows"))
     audit = parts[0]
