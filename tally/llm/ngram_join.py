@@ -146,8 +146,9 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, keys array<long>")
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From all (key, doc_id) rows of a partition, each document with the first one of every key it shares."""
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From all (key, doc_id) rows of a partition, each document that shares a key with the first of all documents it
+    is joined to by shared keys: one row per document however many keys and partners it has."""
     parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
     if not parts:
         return
@@ -156,8 +157,20 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, ids = keys[order], ids[order]
     start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     head = np.repeat(ids[start], np.diff(np.append(start, len(keys))))
-    pairs = np.unique(np.stack([ids, head])[:, ids != head], axis=1)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while (up := root.setdefault(node, node)) != node:
+            root[node] = root[up]
+            node = up
+        return node
+
+    for a, b in np.unique(np.stack([ids, head])[:, ids != head], axis=1).T.tolist():
+        a, b = find(a), find(b)
+        root[max(a, b)] = min(a, b)
+    pairs = [(node, find(node)) for node in root]
+    a, b = zip(*(pair for pair in pairs if pair[0] != pair[1])) if pairs else ((), ())
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -262,7 +275,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_s
     """
     sketches = materialize(sketch(docs, words, percent), "sketches")
     shared = (sketches.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
-              .mapInArrow(_stars, "a long, b long"))
+              .mapInArrow(_forest, "a long, b long"))
     candidates = connect(shared)
     families = (candidates.unionByName(candidates.select(F.col("root").alias("node"), "root")).distinct()
                 .withColumnsRenamed({"node": "doc_id", "root": "family"})
