@@ -29,7 +29,7 @@ from tally.llm.tables import words_of
 from tally.session import materialize
 
 #: Each size band ends at this many times the end of the one before.
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.2
 _CUTS = 4
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -88,8 +88,12 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     shingles anew, up to ``_CUTS`` times, and at last adds its first shingles in hash order. Two linked documents share
     a strong section of the first cut in which one of them has few enough weak ones, or one of those shingles."""
     keys = []
+    # A section has about so many shingles; a Poisson law tells how many sections then have less than two. In the lower
+    # half of a band there are up to five times as many.
+    mean = percent / max(1, 100 - percent)
+    weak = 5 * (1 + mean) * math.exp(-mean)
     for band, apart in _bands(len(shingles), percent) if len(shingles) else ():
-        spare = 1 + apart // 8 if apart else 0
+        spare = 1 + int(apart * weak) if apart else 0
         count = apart + 1 + spare
         for cut in range(_CUTS):
             place = _mix(shingles + np.uint64(cut)) % np.uint64(count)
