@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.tables import map_rows
-from tally.session import materialize
+from tally.session import run_folder
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
@@ -130,21 +130,27 @@ def extract(pages: DataFrame, many: int = 5) -> DataFrame:
             for page_id, url, source in zip(ids, urls, sources):
                 page = Page(source or "")
                 yield (page_id, url, page.article.intdigest() - 2**63,
-                       [{"text": t, "other": o, "within": w} for t, o, w in page.blocks])
+                       [{"text": None if o else t, "other": o, "within": w} for t, o, w in page.blocks])
         return work
 
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:/?#]+://([^/?#:]+)", 1))
-    parsed = materialize(
+    blocks = (
         map_rows(pages.select("page_id", "url", "html"),
                  "page_id long, url string, article long, "
                  "blocks array<struct<text: string, other: boolean, within: array<long>>>", make)
-        .withColumn("host", host).withColumn("row", F.monotonically_increasing_id()), "page-blocks")
+        .withColumn("host", host).withColumn("row", F.monotonically_increasing_id()))
+    path = run_folder(pages.sparkSession, "page-blocks")
+    blocks.write.option("compression", "zstd").parquet(path)
+    parsed = pages.sparkSession.read.schema(blocks.schema).parquet(path)
     subtrees = parsed.select("row", "host", "article", F.explode(
         F.array_distinct(F.flatten(F.col("blocks.within")))).alias("subtree"))
     templates = (subtrees.select("host", "subtree", "article").distinct()
                  .groupBy("host", "subtree").count().where(F.col("count") >= many).select("host", "subtree"))
     deleted = subtrees.join(templates, ["host", "subtree"]).groupBy("row").agg(F.collect_set("subtree").alias("deleted"))
     kept = F.filter("blocks", lambda b: ~b["other"] & ~F.arrays_overlap(b["within"], F.coalesce("deleted", F.array().cast("array<long>"))))
-    return (parsed.join(deleted, "row", "left")
+    # Only pages with text that may belong to a template have to meet the list of deleted subtrees.
+    open_ = F.exists("blocks", lambda b: ~b["other"] & (F.size(b["within"]) > 0))
+    met = parsed.where(open_).join(deleted, "row", "left").unionByName(parsed.where(~open_), allowMissingColumns=True)
+    return (met
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
