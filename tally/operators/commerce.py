@@ -297,3 +297,27 @@ def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2
     return tiered.groupBy("customer_tier").agg(
         F.sum("_n").alias("anomalies"), F.sum("_hv").alias("high_value"),
         F.sum("_out").alias("outliers"), F.sum("_rev").alias("anomaly_revenue"))
+
+
+def segment_sales(tx: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Monthly sales by the segment that the customer belonged to when the sale happened.
+
+    Each customer record holds from its ``updated_at`` until the next one; of several at one instant the greatest
+    counts. Sales before the first record, and those without a customer, have a NULL segment. Undated rows are left out.
+    """
+    best = profiles.groupBy("customer_id", "updated_at").agg(
+        F.max(F.struct("full_name", "email", "segment", "region")).alias("_record"))
+    held = best.select("customer_id", F.col("_record.segment").alias("segment"), F.col("updated_at").alias("_from"),
+                       F.lead("updated_at").over(Window.partitionBy("customer_id").orderBy("updated_at")).alias("_until"))
+    sales = tx.where(F.col("transaction_date").isNotNull()).select(
+        "customer_id", "transaction_date", revenue().alias("_revenue")).alias("t")
+    at = F.col("t.transaction_date")
+    merged = sales.join(held.alias("h"), (F.col("t.customer_id") == F.col("h.customer_id")) & (at >= F.col("_from"))
+                        & (F.col("_until").isNull() | (at < F.col("_until"))), "left")
+    # One row per customer first, so that counting customers needs no second copy of the sales.
+    customers = merged.groupBy(utc_month(at).alias("month"), "segment", "t.customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_revenue").alias("_revenue"))
+    per = customers.groupBy("month", "segment").agg(
+        F.sum("_n").alias("transactions"), F.count("customer_id").alias("customers"), F.sum("_revenue").alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy("month"))
+    return per.withColumn("revenue_share_pct", F.try_divide(F.col("revenue") * 100.0, total))

@@ -41,11 +41,11 @@ def _filled(*cols: str) -> Column:
     return total
 
 
-def current_run_states(runs: DataFrame) -> DataFrame:
+def current_run_states(runs: DataFrame, ties: Sequence[str] = ()) -> DataFrame:
     """Most complete snapshot per run_id: most known fields among worker,
     started_at, ended_at, succeeded; then latest ended_at, latest started_at, and
-    succeeded true over false over NULL."""
+    succeeded true over false over NULL; then the greatest ``ties`` columns."""
     succ = F.when(F.col("succeeded"), 2).when(~F.col("succeeded"), 1).otherwise(0)
     return latest_per_key(runs, ["run_id"],
                           [_filled("worker", "started_at", "ended_at", "succeeded"),
-                           F.col("ended_at"), F.col("started_at"), succ]).select(runs.columns)
+                           F.col("ended_at"), F.col("started_at"), succ, *map(F.col, ties)]).select(runs.columns)

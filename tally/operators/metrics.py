@@ -286,3 +286,40 @@ def sustained_alerts(v: DataFrame, op: str = "<", k: float = 1.0, hold: int = 30
     runs = sustained(v, passes(F.col("value"), op, k), hold, grid)
     return runs.select(F.lit(alertname).alias("alertname"), "job", "instance", "ts", "value", "state",
                        "active_since", F.lit(severity).alias("severity"))
+
+
+def incidents(points: DataFrame, alertname: str, severity: str | None = None, summary: str | None = None,
+              grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """One row per firing stretch of ``points``, the output of ``sustained`` or a report on it.
+
+    An incident is resolved at the grid point after its last one; one that lasts to the end of the grid is still open
+    (NULL). Stretches that never fire are left out.
+    """
+    spans = points.groupBy("job", "instance", "active_since").agg(
+        F.min(F.when(F.col("state") == "firing", F.col("ts"))).alias("fired_at"), F.max("ts").alias("_last"))
+    after = F.timestamp_micros(F.unix_micros("_last") + F.lit(grid.step_us))
+    return spans.where(F.col("fired_at").isNotNull()).select(
+        F.lit(alertname).alias("alertname"), "job", "instance", "active_since", "fired_at",
+        F.when(F.col("_last") < grid.time_of(F.lit(grid.last_k)), after).alias("resolved_at"),
+        F.lit(severity).cast("string").alias("severity"), F.lit(summary).cast("string").alias("summary"))
+
+
+#: Metrics that only grow until their process restarts; all others are gauges.
+COUNTERS = r"metrics_jvm_G1_.*_Generation_(count|time)_Value|metrics_executor_.*_total"
+
+
+def hourly_rollup(samples: DataFrame, counters: str = COUNTERS) -> DataFrame:
+    """Hourly history per series: samples, least, greatest, mean and last value, and the growth of counters.
+
+    NaN samples are left out, and of samples at one instant the larger value counts. A counter's growth is taken
+    against its previous sample, also across hours; a drop is a restart and adds the new value. Gauges have none.
+    """
+    once = one_per_instant(samples.where(~F.isnan("value")))
+    is_counter = F.col("metric").rlike(rf"^(?s:{counters})\z")
+    grown = F.when(F.col("value") >= F.col("_prev"), F.col("value") - F.col("_prev")).otherwise(F.col("value"))
+    counted = previous_in_key(once.where(is_counter), SERIES, "ts", "value", "_prev").select(
+        *SERIES, "ts", "value", F.when(F.col("_prev").isNull(), 0.0).otherwise(grown).alias("_growth"))
+    gauges = once.where(~is_counter).select(*SERIES, "ts", "value", F.lit(None).cast("double").alias("_growth"))
+    return counted.unionByName(gauges).groupBy(*SERIES, F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"), F.max_by("value", "ts").alias("last_value"), F.sum("_growth").alias("increase"))

@@ -76,3 +76,16 @@ def daily_flow_health(states: DataFrame) -> DataFrame:
 
 __all__ = ["current_run_states", "success_rate", "durations", "worker_activity", "queue_status",
            "daily_flow_health", "seconds_between"]
+
+
+def queue_wait_trend(runs: DataFrame) -> DataFrame:
+    """Per flow and UTC hour of queueing: runs, runs started so far, mean and 95th-percentile wait before the start.
+
+    Takes raw snapshots. The percentile is always a real wait; its buffers hold the distinct waits of one flow and
+    hour and are combined before the shuffle.
+    """
+    waits = current_run_states(runs, ties=("queued_at", "flow")).select(
+        F.date_trunc("hour", "queued_at").alias("hour"), "flow", seconds_between("started_at", "queued_at").alias("_w"))
+    return waits.groupBy("hour", "flow").agg(
+        F.count(F.lit(1)).alias("runs"), F.count("_w").alias("started_runs"), F.avg("_w").alias("mean_wait_s"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _w)").alias("p95_wait_s"))

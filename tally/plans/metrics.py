@@ -80,6 +80,13 @@ def sustained_high_heap(spark: SparkSession, root: str) -> DataFrame:
     return mon.sustained_high_heap(_samples(spark, root), GRID)
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Incident log over both alert rules."""
+    failures = m.incidents(sustained_alerts(spark, root), "SparkExecutorFailure", "critical",
+                           "Spark executor failure detected", GRID)
+    return failures.unionByName(m.incidents(sustained_high_heap(spark, root), "HighMemoryUsage", grid=GRID))
+
+
 # DuckDB statements. ``grid_values`` evaluates the selected series on the
 # default grid: latest sample in (t - 300 s, t], larger value on equal ts.
 
@@ -203,3 +210,13 @@ HEAP_VALUES = grid_values("metric IN ('metrics_jvm_heap_used_Value', 'metrics_jv
 SUSTAINED_HIGH_HEAP_SQL = f"""
 WITH {HEAP_VALUES}, {HEAP_PCT}, {runs_of("heap", "heap_pct > 80 AND NOT isnan(heap_pct)")}
 SELECT job, instance, ts, heap_pct, state, active_since FROM alerting"""
+
+ALERT_INCIDENTS_SQL = f"""
+WITH points AS (
+  SELECT alertname, job, instance, ts, state, active_since, severity, 'Spark executor failure detected' AS summary
+  FROM ({SUSTAINED_ALERTS_SQL})
+  UNION ALL
+  SELECT 'HighMemoryUsage', job, instance, ts, state, active_since, NULL, NULL FROM ({SUSTAINED_HIGH_HEAP_SQL}))
+SELECT alertname, job, instance, active_since, min(ts) FILTER (WHERE state = 'firing') AS fired_at,
+  CASE WHEN max(ts) < TIMESTAMP '2024-06-10' THEN max(ts) + INTERVAL 1 MINUTE END AS resolved_at, severity, summary
+FROM points GROUP BY ALL HAVING bool_or(state = 'firing')"""

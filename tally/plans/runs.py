@@ -32,6 +32,10 @@ def daily_flow_health(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_flow_health(_states(spark, root))
 
 
+def run_queue_wait_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ops.queue_wait_trend(read_table(spark, root, "runs"))
+
+
 STATES = """
 states AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -86,3 +90,22 @@ SELECT CAST(queued_at AS DATE) AS day, flow, count(*) AS runs, count(succeeded)
   100.0 * count(*) FILTER (WHERE succeeded) / NULLIF(count(succeeded), 0) AS success_rate_pct,
   avg({SECONDS.format(a='ended_at', b='started_at')}) AS mean_duration_s
 FROM states GROUP BY 1, 2"""
+
+RUN_QUEUE_WAIT_TREND_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY
+      (worker IS NOT NULL)::INT + (started_at IS NOT NULL)::INT + (ended_at IS NOT NULL)::INT
+        + (succeeded IS NOT NULL)::INT DESC,
+      ended_at DESC NULLS LAST, started_at DESC NULLS LAST,
+      CASE WHEN succeeded THEN 2 WHEN NOT succeeded THEN 1 ELSE 0 END DESC, queued_at DESC, flow DESC) AS latest
+  FROM runs),
+waits AS (
+  SELECT date_trunc('hour', queued_at) AS hour, flow, {SECONDS.format(a='started_at', b='queued_at')} AS wait
+  FROM ranked WHERE latest = 1),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY hour, flow ORDER BY wait NULLS LAST) AS place,
+    count(wait) OVER (PARTITION BY hour, flow) AS started
+  FROM waits)
+SELECT hour, flow, count(*) AS runs, count(wait) AS started_runs, avg(wait) AS mean_wait_s,
+  min(wait) FILTER (WHERE 100 * place >= 95 * started) AS p95_wait_s
+FROM placed GROUP BY hour, flow"""

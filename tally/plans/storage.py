@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.operators.cleaning import judge_transactions, one_row_per_sale
+from tally.operators.commerce import segment_sales
 from tally.operators.merge import current_profiles, current_run_states
+from tally.operators.metrics import hourly_rollup
 from tally.operators.scrapes import parse_scrapes, with_day
-from tally.session import run_folder
+from tally.session import materialize, run_folder
 from tally.sources import versioned
 from tally.sources.files import overwrite_partitions, read_json_lines, write_json_lines, write_parquet
 from tally.sources.tables import SCHEMAS, read_table
@@ -100,6 +103,59 @@ def run_history_merge(spark: SparkSession, root: str) -> DataFrame:
                             current_run_states)
 
 
+def load_clean_transactions(spark: SparkSession, data_root: str, path: str) -> DataFrame:
+    """Write one row per sale to ``<path>/clean`` and unusable rows, each with its reason, to ``<path>/quarantine``.
+
+    Both replace earlier output. Raises unless clean rows, quarantined rows and dropped repeats add up to the input.
+    Returns the clean table.
+    """
+    tx = read_table(spark, data_root, "shop_transactions", strict=True)
+    judged = materialize(judge_transactions(tx, read_table(spark, data_root, "product_catalog")), "judged-transactions")
+    usable = judged.where(F.col("reason").isNull()).withColumn("product", F.col("catalog_product")).select(tx.columns)
+    write_parquet(one_row_per_sale(usable), f"{path}/clean")
+    write_parquet(judged.where(F.col("reason").isNotNull()).drop("catalog_product"), f"{path}/quarantine")
+
+    clean = spark.read.schema(tx.schema).parquet(f"{path}/clean")
+    kept, quarantined = clean.count(), spark.read.parquet(f"{path}/quarantine").count()
+    repeats = usable.groupBy("transaction_id").count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    if (rows := tx.count()) != kept + quarantined + repeats:
+        raise RuntimeError(f"{rows} transactions, but {kept} clean, {quarantined} quarantined and {repeats} repeats")
+    return clean
+
+
+def transactions_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    return load_clean_transactions(spark, root, run_folder(spark, "clean_transactions"))
+
+
+def write_segment_sales(spark: SparkSession, data_root: str, path: str) -> DataFrame:
+    """Monthly revenue by historical customer segment, written only if the merge kept every dated sale exactly once."""
+    tx = read_table(spark, data_root, "shop_transactions")
+    report = materialize(segment_sales(tx, read_table(spark, data_root, "customer_profiles")), "segment-sales")
+    merged = report.agg(F.sum("transactions")).first()[0] or 0
+    if (dated := tx.where(F.col("transaction_date").isNotNull()).count()) != merged:
+        raise RuntimeError(f"{dated} dated sales became {merged} in the merge with customer records")
+    write_parquet(report, path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def segment_sales_history(spark: SparkSession, root: str) -> DataFrame:
+    return write_segment_sales(spark, root, run_folder(spark, "segment_sales_history"))
+
+
+def write_rollup(spark: SparkSession, samples: DataFrame, path: str) -> DataFrame:
+    """Write the hourly history of ``samples`` partitioned by UTC day and return the table.
+
+    ``samples`` must hold whole days: a rerun replaces the days present in it.
+    """
+    hourly = hourly_rollup(samples)
+    overwrite_partitions(hourly.withColumn("day", F.to_date("hour")), path, ["day"])
+    return spark.read.schema(T.StructType(hourly.schema.fields + [T.StructField("day", T.DateType())])).parquet(path)
+
+
+def metrics_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return write_rollup(spark, read_table(spark, root, "samples"), run_folder(spark, "metrics_rollup")).drop("day")
+
+
 TRANSACTIONS_LOAD_SQL = "SELECT * FROM shop_transactions"
 SAMPLES_PARQUET_SNAPSHOT_SQL = "SELECT * FROM samples"
 PARTITION_OVERWRITE_SQL = """
@@ -132,3 +188,54 @@ SELECT p.name, map(regexp_extract_all(p.labels, '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[
                    regexp_extract_all(p.labels, '([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"', 2)),
   job, instance, ts, CAST(p.num AS DOUBLE)
 FROM matched"""
+
+
+TRANSACTIONS_CLEAN_LOAD_SQL = """
+WITH named AS (
+  SELECT t.* EXCLUDE (product), coalesce(max(c.product) FILTER (WHERE c.product = t.product), min(c.product)) AS product
+  FROM (SELECT *, row_number() OVER () AS row_id FROM shop_transactions) t
+  JOIN product_catalog c ON lower(trim(c.product, ' ')) = lower(trim(t.product, ' '))
+  WHERE transaction_id IS NOT NULL AND quantity IS NOT NULL AND transaction_date IS NOT NULL
+    AND NOT isnan(unit_price) AND NOT isnan(discount)
+  GROUP BY ALL),
+versions AS (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY
+    (region IS NULL)::INT + (channel IS NULL)::INT + (customer_id IS NULL)::INT, transaction_date DESC, quantity DESC,
+    unit_price DESC, discount DESC, product DESC, region DESC NULLS LAST, channel DESC NULLS LAST,
+    customer_id DESC NULLS LAST) AS version
+  FROM named)
+SELECT transaction_id, product, region, channel, quantity, unit_price, discount, transaction_date, customer_id
+FROM versions WHERE version = 1"""
+
+SEGMENT_SALES_HISTORY_SQL = """
+WITH records AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, updated_at ORDER BY full_name DESC NULLS LAST,
+    email DESC NULLS LAST, segment DESC NULLS LAST, region DESC NULLS LAST) AS place
+  FROM customer_profiles),
+merged AS (
+  SELECT date_trunc('month', t.transaction_date)::DATE AS month, r.segment, t.customer_id,
+    t.quantity * t.unit_price * (1 - t.discount) AS revenue
+  FROM shop_transactions t ASOF LEFT JOIN (SELECT * FROM records WHERE place = 1) r
+    ON t.customer_id = r.customer_id AND t.transaction_date >= r.updated_at
+  WHERE t.transaction_date IS NOT NULL),
+report AS (
+  SELECT month, segment, count(*) AS transactions, count(DISTINCT customer_id) AS customers, sum(revenue) AS revenue
+  FROM merged GROUP BY month, segment)
+SELECT *, 100 * revenue / nullif(sum(revenue) OVER (PARTITION BY month), 0) AS revenue_share_pct FROM report"""
+
+# NaN is tested as text: file statistics leave it out, and DuckDB takes isnan() for false by them.
+METRICS_ROLLUP_SQL = """
+WITH once AS (
+  SELECT metric, job, instance, ts, max(value) AS value FROM samples
+  WHERE value::VARCHAR NOT LIKE '%nan' GROUP BY ALL),
+grown AS (
+  SELECT *, lag(value) OVER (PARTITION BY metric, job, instance ORDER BY ts) AS previous,
+    metric LIKE 'metrics\\_jvm\\_G1\\_%\\_Generation\\_count\\_Value' ESCAPE '\\'
+      OR metric LIKE 'metrics\\_jvm\\_G1\\_%\\_Generation\\_time\\_Value' ESCAPE '\\'
+      OR metric LIKE 'metrics\\_executor\\_%\\_total' ESCAPE '\\' AS counter
+  FROM once)
+SELECT metric, job, instance, date_trunc('hour', ts) AS hour, count(*) AS samples, min(value) AS min_value,
+  max(value) AS max_value, avg(value) AS mean_value, arg_max(value, ts) AS last_value,
+  sum(CASE WHEN NOT counter THEN NULL WHEN previous IS NULL THEN 0 WHEN value >= previous THEN value - previous
+    ELSE value END) AS increase
+FROM grown GROUP BY ALL"""

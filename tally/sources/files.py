@@ -59,8 +59,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions
-    present in ``df``; all other partitions of the table are left untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    present in ``df``; all other partitions of the table are left untouched. Rows
+    of a partition are brought together first, large partitions in several files."""
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
