@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from tally.llm.tables import map_rows
 
-#: Known licence sentences, in their public wording, by identifier.
+#: Stands at the start of a sentence that is known by its end, as names come before it.
+ANY = "..."
+#: Known licence sentences, in their public wording, by identifier. One entry may hold several sentences.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-licensed": "Licensed under the MIT License.",
@@ -35,18 +37,23 @@ SENTENCES = {
     "gpl3-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                          "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
                          "later version.",
-    "gpl2-free": "This program is free software;",
+    "gpl3-redistribute-parted": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                                "published by the Free Software Foundation; either version 3 of the License, or (at your "
+                                "option) any later version.",
     "gpl2-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                         "published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+                         "published by the Free Software Foundation, either version 2 of the License, or (at your option) any "
                          "later version.",
+    "gpl2-redistribute-parted": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                                "published by the Free Software Foundation; either version 2 of the License, or (at your "
+                                "option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                  "that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
                   "following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
                   "following disclaimer in the documentation and/or other materials provided with the distribution.",
-    "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                   "promote products derived from this software without specific prior written permission.",
+    "bsd-endorse": ANY + "be used to endorse or promote products derived from this software without specific prior written "
+                         "permission.",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
                  "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
@@ -60,9 +67,9 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("MIT", ("mit-notice",)), ("MIT", ("mit-licensed",)), ("MIT", ("mit-this",)),
     ("Apache-2.0", ("apache-header", "apache-compliance")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl3-redistribute")),
+    ("GPL-3.0-or-later", ("gpl-free", "gpl3-redistribute")), ("GPL-3.0-or-later", ("gpl-free", "gpl3-redistribute-parted")),
     ("GPL-3.0", ("gpl3-notice",)), ("GPL-3.0", ("gpl3-licensed",)),
-    ("GPL-2.0-or-later", ("gpl2-free", "gpl2-redistribute")),
+    ("GPL-2.0-or-later", ("gpl-free", "gpl2-redistribute")), ("GPL-2.0-or-later", ("gpl-free", "gpl2-redistribute-parted")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
@@ -82,22 +89,38 @@ class SentenceRules:
     """Finds licences in one text by sentence identifiers and ordered rules."""
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES, gap: int = 2):
-        #: Each rule sentence is cut as texts are, so that both sides agree.
-        self.known = {normal(text): name for name, text in sentences.items()}
-        self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
+        #: Each rule sentence is cut as texts are, so that both sides agree; equal sentences have one identifier.
+        self.known: dict[str, str] = {}
+        self.endings: dict[str, str] = {}
+        parts: dict[str, list[str]] = {}
+        for name, text in sentences.items():
+            known = self.endings if text.startswith(ANY) else self.known
+            pieces = filter(None, map(normal, _SENTENCE.findall(text.removeprefix(ANY))))
+            parts[name] = [known.setdefault(piece, f"{name}/{n}" if n else name) for n, piece in enumerate(pieces)]
+        #: Licence, the rule as given, and the identifiers of all its sentences.
+        self.rules = sorted(((license_id, rule, tuple(part for name in rule for part in parts[name])) for license_id, rule in rules),
+                            key=lambda rule: -len(rule[2]))
         self.gap = gap
-        self.shortest = min(map(len, self.known))
+        self.shortest = min(map(len, (*self.known, *self.endings)))
+
+    def name(self, sentence: str) -> str | None:
+        if len(sentence) < self.shortest:
+            return None
+        words = normal(sentence)
+        return self.known.get(words) or next((name for ending, name in self.endings.items() if words.endswith(ending)), None)
 
     def identify(self, text: str) -> list[tuple[int, int, int, str]]:
         """Known sentences as (number of the sentence, start, end, identifier).
 
         Lines are looked up on their own when the whole sentence is unknown, so
-        a notice is found behind a line that has no full stop."""
-        found = []
-        for number, match in enumerate(_SENTENCE.finditer(text)):
+        a notice is found behind a line that has no full stop. List numbers and
+        initials are no sentences of their own."""
+        found, number = [], 0
+        for match in _SENTENCE.finditer(text):
             at, sentence = match.start(), match.group()
+            number += len(sentence.strip()) > 2
             for piece in (sentence, *sentence.split("\n")) if "\n" in sentence.strip() else (sentence,):
-                name = self.known.get(normal(piece)) if len(piece) >= self.shortest else None
+                name = self.name(piece)
                 if name:
                     found.append((number, at + len(piece) - len(piece.lstrip()), at + len(piece.rstrip()), name))
                 if piece is not sentence:
@@ -110,12 +133,12 @@ class SentenceRules:
         """Licences as (licence, start, end, identifiers), in text order, none overlapping another."""
         marks, found, i = self.identify(text), [], 0
         while i < len(marks):
-            for license_id, rule in self.rules:
-                part = marks[i:i + len(rule)]
+            for license_id, rule, parts in self.rules:
+                part = marks[i:i + len(parts)]
                 near = all(b[0] - a[0] <= 1 + self.gap for a, b in zip(part, part[1:]))
-                if near and tuple(mark[3] for mark in part) == rule:
+                if near and tuple(mark[3] for mark in part) == parts:
                     found.append((license_id, part[0][1], part[-1][2], list(rule)))
-                    i += len(rule) - 1
+                    i += len(parts) - 1
                     break
             i += 1
         return found
