@@ -19,16 +19,25 @@ from pyspark.sql import functions as F
 from tally.llm.tables import map_rows
 from tally.session import run_folder
 
+#: A private key with its body, up to its END line. Where that is missing, the key ends with its base64: lines of it, or
+#: long runs if the lines were joined. Quote marks, comment signs and written-out line feeds may stand around the lines.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*(?:-(?!----)[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:[\s\\n]*(?:Proc-Type|DEK-Info): [^\s\\]+)*"
+    r"""(?:[\s\\"'>#*|,]+[A-Za-z0-9+/=]{20,}"""
+    r"""|[\x20\t\r"',]*(?:\n|\\n)[\x20\t"'>#*|]*[A-Za-z0-9+/=]+(?=[\x20\t\r"',]*(?:\n|\\|\Z)))*)""")
+
 #: Kind, pattern, group that must be long enough, its least length. Kinds are listed in the order of equal starts.
 RULES: tuple[tuple[str, str, int, int], ...] = (
     ("assign", r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", _PRIVATE_KEY, 0, 1),
     ("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
 #: Part of every ledger entry: blobs are scanned again when it changes.
-RULE_VERSION = "2"
+RULE_VERSION = "3"
 
 SPANS = "array<struct<kind: string, start: int, stop: int>>"
 
