@@ -1,10 +1,11 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made from labelled text: one from word beginnings
-that mark toxic documents, one from the common word beginnings of ordinary ones.
-A window is the beginning of one word. If the toxic dictionary compresses it
-better than the ordinary one by enough bytes, the window speaks for toxicity;
-how much it says is calibrated on the labelled documents.
+Two zstandard dictionaries are made from labelled text: one from windows that
+mark toxic documents, one from the common windows of ordinary ones. A window is
+a few letters: a short word, the beginning of a longer one, or any part of a
+long word or of a run in a script without spaces. If the toxic dictionary
+compresses it better than the ordinary one by enough bytes, the window speaks
+for toxicity; how much it says is calibrated on the labelled documents.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +26,48 @@ from pyspark.sql import functions as F
 from tally.llm.tables import map_rows
 
 #: Window lengths in characters; a word shorter than a length has no such window.
-LENGTHS = (4, 5, 6)
+LENGTHS = (2, 3, 4, 5, 6)
+#: Windows of longer words have this length at least, as fewer letters begin too many words.
+_LEAST = 4
 #: Compressed bytes saved by the toxic dictionary that are told apart; more counts as the last.
 MOST_SAVED = 12
 _LEVEL = 7
 _CODES = len(LENGTHS) * MOST_SAVED
-
-
-def _window(beginning: str) -> bytes:
-    """A word beginning in which each character carries its place and the window's length, so that it only
-    matches beginnings of the same length, and only from their start."""
-    return "".join(f"{c}{chr(len(beginning))}{chr(8 + i)}" for i, c in enumerate(beginning)).encode("utf-8", "replace")
-
-
-def _dictionary(beginnings: list[str]) -> zstandard.ZstdCompressionDict:
+#: Longer pieces of text hardly recur, so what was found in them isn't kept.
+_LONGEST_KEPT = 40
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\u30FC\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
+_RUN = regex.compile(rf"(?V1)([{_UNSPACED}]+)|[[\p{{L}}\p{{M}}\p{{N}}]--[{_UNSPACED}]]+")
+
+
+def cut(piece: str) -> tuple[list[str], list[str], int]:
+    """Windows of a piece of text without white space, those inside of words apart, and its number of words.
+
+    Marks around and between words are left out. A word longer than the longest
+    window has windows inside. In a run of a script without spaces any letter may
+    start a word, and two letters count as one."""
+    starting, inside, words = [], [], 0
+    plain = piece.isascii() and piece.isalnum()
+    for part, unspaced in [(piece, False)] if plain else [(run.group(), run.group(1) is not None) for run in _RUN.finditer(piece)]:
+        words += (len(part) + 1) // 2 if unspaced else 1
+        for n in LENGTHS if unspaced else (len(part),) if 1 < len(part) < _LEAST else LENGTHS[LENGTHS.index(_LEAST):]:
+            if unspaced:
+                starting += [part[i:i + n] for i in range(len(part) - n + 1)]
+            elif len(part) >= n:
+                starting.append(part[:n])
+                if len(part) > LENGTHS[-1]:
+                    inside += [part[i:i + n] for i in range(1, len(part) - n + 1)]
+    return starting, inside, words
+
+
+def _window(window: str) -> bytes:
+    """A window in which each character carries its place and the window's length, so that it only
+    matches windows of the same length, and only from their start."""
+    return "".join(f"{c}{chr(len(window))}{chr(8 + i)}" for i, c in enumerate(window)).encode("utf-8", "replace")
+
+
+def _dictionary(windows: list[str]) -> zstandard.ZstdCompressionDict:
     """Most useful last, where zstandard refers to them most cheaply."""
-    made = zstandard.ZstdCompressionDict(b"".join(map(_window, beginnings)) or bytes(8),
+    made = zstandard.ZstdCompressionDict(b"".join(map(_window, windows)) or bytes(8),
                                          dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     made.precompute_compress(level=_LEVEL)
     return made
@@ -63,37 +92,45 @@ class Windows:
         options = dict(level=_LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False)
         self.by_toxic, self.by_ordinary = (
             zstandard.ZstdCompressor(dict_data=_dictionary(list(x)), **options) for x in (toxic, ordinary))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.marks = frozenset(toxic)
+        self.known: dict[str, tuple[tuple[int, ...], int]] = {}
+        self.codes: dict[str, int] = {}
         self.cached = cached
 
-    def codes(self, word: str) -> tuple[int, ...]:
-        """Features to which a word (cut to the longest window) adds one."""
-        if len(self.known) >= self.cached:
-            self.known.clear()
-        found: tuple[int, ...] = ()
-        if len(word) >= LENGTHS[0]:
-            shorter = word[:max(n for n in (0, *LENGTHS) if n < len(word))]
-            found = self.known[shorter] if shorter in self.known else self.codes(shorter)
-        if len(word) in LENGTHS:
-            window = _window(word)
-            saved = len(self.by_ordinary.compress(window)) - len(self.by_toxic.compress(window))
-            if saved > 0:
-                found += (LENGTHS.index(len(word)) * MOST_SAVED + min(saved, MOST_SAVED) - 1,)
-        self.known[word] = found
+    def code(self, window: str) -> int:
+        """Feature to which a window adds one, or -1."""
+        code = self.codes.get(window)
+        if code is None:
+            if len(self.codes) >= self.cached:
+                self.codes.clear()
+            put = _window(window)
+            saved = len(self.by_ordinary.compress(put)) - len(self.by_toxic.compress(put))
+            code = LENGTHS.index(len(window)) * MOST_SAVED + min(saved, MOST_SAVED) - 1 if saved > 0 else -1
+            self.codes[window] = code
+        return code
+
+    def look(self, piece: str) -> tuple[tuple[int, ...], int]:
+        """Features to which a piece of text adds one each, and its number of words."""
+        starting, inside, words = cut(piece)
+        # Inside of a word, only a whole entry of the dictionary counts: parts of one are found in too many words.
+        found = tuple(code for code in map(self.code, starting + [w for w in inside if w in self.marks]) if code >= 0), words
+        if len(piece) <= _LONGEST_KEPT:
+            if len(self.known) >= self.cached:
+                self.known.clear()
+            self.known[piece] = found
         return found
 
     def features(self, text: str | None) -> np.ndarray:
         """Square roots of the share of words in each feature: a few hits count for much, more for little."""
-        words, counts = [word[:LENGTHS[-1]] for word in (text or "").lower().split()], np.zeros(_CODES + 1)
+        counts, words = np.zeros(_CODES + 1), 0
         hits: list[int] = []
-        for word in words:
-            found = self.known.get(word)
-            if found is None:
-                found = self.codes(word)
+        for piece in (text or "").lower().split():
+            found, n = self.known.get(piece) or self.look(piece)
+            words += n
             if found:
                 hits += found
         if hits:
-            counts[:_CODES] = np.sqrt(np.bincount(hits, minlength=_CODES) / len(words))
+            counts[:_CODES] = np.sqrt(np.bincount(hits, minlength=_CODES) / words)
         counts[_CODES] = 0.1  # the constant
         return counts * 10
 
@@ -116,23 +153,26 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ridg
 def fit(texts: list[str | None], toxic: list[int], common: int = 5000, least_odds: float = 30.0) -> ToxicityModel:
     """Make both dictionaries and calibrate.
 
-    A word beginning enters the toxic dictionary if it is at least ``least_odds``
+    A window that starts words enters the toxic dictionary if it is at least ``least_odds``
     times as frequent among toxic documents as among ordinary ones and occurs in
     1 % of them, two at least. The ordinary dictionary takes the ``common`` most
-    frequent beginnings of each length.
+    frequent windows of each length.
     """
+    distinct = {text or "": label for text, label in zip(texts, toxic)}  # copies say nothing new
+    total = Counter(distinct.values())
     among = Counter(), Counter()
-    total = [toxic.count(0), toxic.count(1)]
-    seen: set[int] = set()
-    for text, label in zip(texts, toxic):
-        if (key := hash(text)) in seen:  # copies say nothing new
-            total[label] -= 1
-            continue
-        seen.add(key)
-        among[label].update({word[:n] for word in set((text or "").lower().split()) for n in LENGTHS if len(word) >= n})
+    starting = lru_cache(200_000)(lambda piece: cut(piece)[0])
+    for text, label in distinct.items():
+        among[label].update({window for piece in set(text.lower().split()) for window in starting(piece)})
+    likely = {b for b, n in among[1].items() if n >= max(2, 0.01 * total[1])}
+    # What starts a toxic word may also stand inside of ordinary ones.
+    inside = lru_cache(200_000)(lambda piece: likely.intersection(cut(piece)[1]))
+    for text, label in distinct.items():
+        pieces = set(text.lower().split())
+        if found := set().union(*(inside(piece) for piece in pieces if len(piece) > LENGTHS[-1])):
+            among[label].update(found.difference(*map(starting, pieces)))
     odds = math.log(least_odds)
-    marks = [b for b, n in among[1].items() if n >= max(2, 0.01 * total[1])
-             and math.log((n + 0.5) / (total[1] + 1)) - math.log((among[0][b] + 0.5) / (total[0] + 1)) >= odds]
+    marks = [b for b in likely if math.log((among[1][b] + 0.5) / (total[1] + 1)) - math.log((among[0][b] + 0.5) / (total[0] + 1)) >= odds]
     marks.sort(key=lambda b: (among[1][b], b))
     usual = [b for length in LENGTHS for b, _ in
              sorted(((b, n) for b, n in among[0].items() if len(b) == length), key=lambda x: (-x[1], x[0]))[:common][::-1]]
