@@ -25,6 +25,8 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd m
 #: Elements that never hold page text.
 _OTHER = frozenset("head title script style noscript template textarea nav footer aside form button select dialog menu "
                    "iframe object svg canvas audio video".split())
+#: Elements that hold the page's text, whatever their class names say of the layout; so does all that holds one of them.
+_WHOLE = frozenset("html body main article".split())
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 _MARKED = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo menu navbar navigation nav "
                     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice notices popup modal "
@@ -35,12 +37,12 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 
 def _is_marked(attributes: dict[str, str | None]) -> bool:
     names = " ".join(attributes.get(a) or "" for a in ("class", "id", "role")).lower()
-    return "hidden" in attributes or not _MARKED.isdisjoint(re.split(r"[\W_]+", names))
+    return not _MARKED.isdisjoint(re.split(r"[\W_]+", names))
 
 
 class _Element:
-    def __init__(self, name: str, other: bool, article: bool):
-        self.name, self.other, self.article = name, other, article
+    def __init__(self, name: str, other: bool, article: bool, marked: bool = False):
+        self.name, self.other, self.article, self.marked = name, other, article, marked
         self.blocks: list[int] = []
         self.subtree = None if article or name in _INLINE or name in ("html", "body") else xxhash.xxh64(name)
 
@@ -51,7 +53,7 @@ class Page(HTMLParser):
 
     def __init__(self, source: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.blocks: list[list] = []
         self.open = [_Element("html", False, False)]
         self.text: list[str] = []
         self.article = xxhash.xxh64()
@@ -69,23 +71,28 @@ class Page(HTMLParser):
             for element in self.open:
                 if element.subtree:
                     element.subtree.update(words)
+                if element.subtree or element.marked:
                     element.blocks.append(len(self.blocks))
             if self.open[-1].article:
                 self.article.update(words)
-            self.blocks.append((words, self.open[-1].other, []))
+            self.blocks.append([words, self.open[-1].other, []])
 
     def _leave(self, depth: int) -> None:
         for element in self.open[depth:]:
             for block in element.blocks:
-                self.blocks[block][2].append(element.subtree.intdigest() - 2**63)
+                self.blocks[block][1] |= element.marked
+                if element.subtree:
+                    self.blocks[block][2].append(element.subtree.intdigest() - 2**63)
         del self.open[depth:]
 
     def handle_starttag(self, name: str, attrs: list[tuple[str, str | None]]) -> None:
         if name in _VOID:
             self.text.append("" if name == "wbr" else " ")
             return
-        other = name in _OTHER or bool(attrs) and _is_marked(dict(attrs))
-        if name not in _INLINE or other:
+        attributes = dict(attrs)
+        other = name in _OTHER or "hidden" in attributes
+        marked = bool(attrs) and name not in _WHOLE and _is_marked(attributes)
+        if name not in _INLINE or other or marked:
             self._end_block()
         if name not in _INLINE:
             ends, depth = {"p"} | _ENDS.get(name, set()), len(self.open)
@@ -100,12 +107,13 @@ class Page(HTMLParser):
         for element in self.open:
             if element.subtree:
                 element.subtree.update(f"<{name}>")
-        self.open.append(_Element(name, within.other or other or name == "header" and not article, article))
+            element.marked = element.marked and name not in _WHOLE
+        self.open.append(_Element(name, within.other or other or name == "header" and not article, article, marked))
 
     def handle_endtag(self, name: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].name == name:
-                if name not in _INLINE or self.open[depth].other:
+                if name not in _INLINE or self.open[depth].other or self.open[depth].marked:
                     self._end_block()
                 self._leave(depth)
                 return
