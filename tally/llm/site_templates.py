@@ -1,7 +1,7 @@
 """Main text of web pages by removing the templates of their sites.
 
-Every element outside the article is a candidate for a template. Its subtree is
-hashed; a subtree that recurs across many pages of one host belongs to the site,
+Every element but the article itself and its single headings, paragraphs, items and
+cells, which may well be alike, is a candidate for a template. Its subtree is hashed; a subtree that recurs across many pages of one host belongs to the site,
 not to the page, and is deleted. A host with few pages shows no templates, so
 markup that never carries page text (menus, forms, adverts) is deleted as well.
 """
@@ -27,6 +27,8 @@ _OTHER = frozenset("head title script style noscript template textarea nav foote
                    "iframe object svg canvas audio video".split())
 #: Elements that hold the page's text, whatever their class names say of the layout; so does all that holds one of them.
 _WHOLE = frozenset("html body main article".split())
+#: Parts of a running text. In an article they are no boxes of their own.
+_PARTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre li dt dd tr td th thead tbody tfoot caption figcaption".split())
 #: Words in class, id or role that mark menus, notices, adverts and reader comments.
 _MARKED = frozenset("ad ads advert adverts advertisement banner sponsor sponsored promo menu navbar navigation nav "
                     "breadcrumb breadcrumbs sidebar footer masthead cookie cookies consent notice notices popup modal "
@@ -44,7 +46,7 @@ class _Element:
     def __init__(self, name: str, other: bool, article: bool, marked: bool = False):
         self.name, self.other, self.article, self.marked = name, other, article, marked
         self.blocks: list[int] = []
-        self.subtree = None if article or name in _INLINE or name in ("html", "body") else xxhash.xxh64(name)
+        self.subtree = None if name in _INLINE or name in _WHOLE or article and name in _PARTS else xxhash.xxh64(name)
 
 
 class Page(HTMLParser):
