@@ -143,9 +143,10 @@ def proper_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
 
 def distinct_vectors(rows: DataFrame, most_ids: int) -> DataFrame:
     """Each vector once, with the smallest ``most_ids`` ids that hold it; further ones could enter no result.
+    Repeated rows count as one.
 
     Only the first rows of a group leave a task, so a vector that fills a third of the table costs nothing."""
-    first = F.row_number().over(Window.partitionBy("place", "vector").orderBy("id"))
+    first = F.dense_rank().over(Window.partitionBy("place", "vector").orderBy("id"))
     return (rows.withColumn("n", first).where(F.col("n") <= most_ids)
             .groupBy("place", "vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
 

@@ -100,3 +100,9 @@ def test_nearest_vectors_against_brute_force(spark):
         hits += len(set(best) & {v for v, _ in got[q]})
     assert set(got) == set(range(0, 1500, 20)) and hits >= 0.93 * 750
     assert vector_tree.nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_take_no_places_among_the_ids_of_a_vector(spark):
+    table = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(40)] * 2, "vec_id long, embedding array<float>")
+    (row,) = vector_tree.distinct_vectors(vector_tree.proper_vectors(table, "vec_id", "embedding"), 21).collect()
+    assert row.ids == list(range(21))
