@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (byte_bpe, host_rules, licenses, mixing, ngram_join, secret_ledger, sharding, site_templates,
-                       toxicity, vector_tree)
+from tally.llm import (byte_bpe, host_rules, language_id, licenses, mixing, ngram_join, prefix_trie, secret_ledger,
+                       sharding, site_templates, toxicity, vector_tree, whitening)
 from tally.llm.tables import read_corpus
 
 SHARDS = 40
@@ -88,3 +88,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word shingles."""
     return ngram_join.similar_documents(read_corpus(spark, root, "documents"), words=4, percent=85)
+
+
+def language_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from the documents that aren't held out."""
+    docs = read_corpus(spark, root, "documents")
+    model = language_id.fit(docs.where(~is_held_out(F.col("doc_id"))))
+    return language_id.predict(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Trie of the turns with which conversations begin, where every hundred conversations share an opening."""
+    return prefix_trie.build(prefix_trie.with_shared_opening(read_corpus(spark, root, "conversations")))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored vector along the first eight principal components, with variance one in each."""
+    vectors = read_corpus(spark, root, "embeddings")
+    return whitening.whiten(vectors.withColumn("vector", whitening.fixed_point(F.col("embedding"))))
