@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.tables import map_rows
+from tally.session import materialize
 
 #: Window lengths in characters; a word shorter than a length has no such window.
 LENGTHS = (2, 3, 4, 5, 6)
@@ -150,50 +150,76 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray, ridg
     return w
 
 
-def fit(texts: list[str | None], toxic: list[int], common: int = 5000, least_odds: float = 30.0) -> ToxicityModel:
-    """Make both dictionaries and calibrate.
+def _counted(texts: DataFrame, windows_of: Callable[[str], set[str]]) -> DataFrame:
+    """In how many toxic and ordinary texts of ``texts`` (``text``, ``toxic``) each window occurs."""
+    def make():
+        def work(texts: list, labels: list) -> Iterator[tuple]:
+            among = Counter(), Counter()
+            for text, label in zip(texts, labels):
+                among[label].update(windows_of(text))
+            return ((window, among[1][window], among[0][window]) for window in among[0].keys() | among[1].keys())
+        return work
+
+    return (map_rows(texts.select("text", "toxic"), "window string, toxic long, ordinary long", make)
+            .groupBy("window").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+
+
+def _starting(text: str) -> set[str]:
+    return {window for piece in set(text.lower().split()) for window in cut(piece)[0]}
+
+
+def fit(rows: DataFrame, common: int = 5000, least_odds: float = 30.0) -> ToxicityModel:
+    """Make both dictionaries and calibrate on ``rows`` (``text``, ``toxic`` 0 or 1), all of which are used.
 
     A window that starts words enters the toxic dictionary if it is at least ``least_odds``
     times as frequent among toxic documents as among ordinary ones and occurs in
     1 % of them, two at least. The ordinary dictionary takes the ``common`` most
-    frequent windows of each length.
+    frequent windows of each length. The executors count windows and measure the texts; Spark's driver gets the
+    counts of windows that may enter a dictionary, and 61 numbers per text.
     """
-    distinct = {text or "": label for text, label in zip(texts, toxic)}  # copies say nothing new
-    total = Counter(distinct.values())
-    among = Counter(), Counter()
-    starting = lru_cache(200_000)(lambda piece: cut(piece)[0])
-    for text, label in distinct.items():
-        among[label].update({window for piece in set(text.lower().split()) for window in starting(piece)})
-    likely = {b for b, n in among[1].items() if n >= max(2, 0.01 * total[1])}
+    rows = materialize(rows.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")), "toxicity-labels")
+    distinct = rows.groupBy("text").agg(F.max("toxic").alias("toxic"))  # copies say nothing new
+    total = {r.toxic: r["count"] for r in distinct.groupBy("toxic").count().collect()}
+    counts = materialize(_counted(distinct, _starting), "toxicity-windows")
+    likely = {r.window: (r.toxic, r.ordinary) for r in counts.where(F.col("toxic") >= max(2, 0.01 * total.get(1, 0))).collect()}
+
     # What starts a toxic word may also stand inside of ordinary ones.
-    inside = lru_cache(200_000)(lambda piece: likely.intersection(cut(piece)[1]))
-    for text, label in distinct.items():
-        pieces = set(text.lower().split())
-        if found := set().union(*(inside(piece) for piece in pieces if len(piece) > LENGTHS[-1])):
-            among[label].update(found.difference(*map(starting, pieces)))
-    odds = math.log(least_odds)
-    marks = [b for b in likely if math.log((among[1][b] + 0.5) / (total[1] + 1)) - math.log((among[0][b] + 0.5) / (total[0] + 1)) >= odds]
-    marks.sort(key=lambda b: (among[1][b], b))
-    usual = [b for length in LENGTHS for b, _ in
-             sorted(((b, n) for b, n in among[0].items() if len(b) == length), key=lambda x: (-x[1], x[0]))[:common][::-1]]
-    windows = Windows(tuple(marks), tuple(usual))
-    features = np.array([windows.features(text) for text in texts]).reshape(-1, _CODES + 1)
-    weights = _calibrate(features, np.array(toxic, float), np.ones(len(toxic)))
+    def inside(text: str) -> set[str]:
+        pieces = [piece for piece in set(text.lower().split()) if len(piece) > LENGTHS[-1]]
+        found = {window for piece in pieces for window in cut(piece)[1] if window in likely}
+        return found - _starting(text) if found else found
+
+    among = dict(likely)
+    for r in _counted(distinct, inside).collect() if likely else ():
+        among[r.window] = likely[r.window][0] + r.toxic, likely[r.window][1] + r.ordinary
+    odds = lambda n: math.log((n[0] + 0.5) / (total.get(1, 0) + 1)) - math.log((n[1] + 0.5) / (total.get(0, 0) + 1))
+    marks = sorted((w for w, n in among.items() if odds(n) >= math.log(least_odds)), key=lambda w: (among[w][0], w))
+
+    by_length = Window.partitionBy(F.length("window")).orderBy(F.desc("ordinary"), "window")
+    frequent = counts.where("ordinary > 0").withColumn("n", F.row_number().over(by_length)).where(F.col("n") <= common)
+    ordinary = {r.window: r.ordinary for r in frequent.collect()} | {w: n for w, (_, n) in among.items() if n}
+    usual = [w for length in LENGTHS for w in
+             sorted((w for w in ordinary if len(w) == length), key=lambda w: (-ordinary[w], w))[:common][::-1]]
+
+    def make():
+        windows = Windows(tuple(marks), tuple(usual))
+        return lambda texts, labels: ((windows.features(text).tolist(), label) for text, label in zip(texts, labels))
+
+    measured = sorted(map(tuple, map_rows(rows, "features array<double>, toxic int", make).collect()))
+    features = np.array([features for features, _ in measured]).reshape(-1, _CODES + 1)
+    weights = _calibrate(features, np.array([label for _, label in measured], float), np.ones(len(measured)))
     return ToxicityModel(tuple(marks), tuple(usual), tuple(map(float, weights)))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most_rows: int = 9000) -> ToxicityModel:
     """Fit on the documents of ``labels`` (``doc_id``, ``toxic`` 0 or 1; NULL labels are left out).
 
-    At most ``most_rows`` labelled rows are used, chosen by a hash of doc_id;
-    only they reach Spark's driver. Without labels of both kinds the model gives
-    every document the same score.
+    At most ``most_rows`` labelled rows are used, chosen by a hash of doc_id. Without labels of both kinds the model
+    gives every document the same score.
     """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text or ""))
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -215,7 +241,9 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
 
 
 def reject(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns.
+
+    NULL and empty texts get the score of a text without any sign; repeated rows are judged alike."""
     place = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
