@@ -110,16 +110,16 @@ def sketch_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
-def _combine(ids: list[int | None], keys: list[np.ndarray]) -> list[np.ndarray]:
-    """Send each key once per batch: a document that repeats an earlier one's key shares a key of its own with it
-    instead, so a group of copies sends few rows however large it is."""
+def _combine(sets: list[int], keys: list[np.ndarray]) -> list[np.ndarray]:
+    """Send each key once per batch: a set that repeats an earlier one's key shares a key of its own with it
+    instead, so a group of near copies sends few rows however large it is."""
     sizes = np.array([len(k) for k in keys])
     flat, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), sizes)
     _, first, back = np.unique(flat, return_index=True, return_inverse=True)
     leader = owner[first][back]
     own = leader == owner
     pairs = np.unique(np.stack([owner[~own], leader[~own]]), axis=1)
-    names = _mix(np.array([i or 0 for i in ids], np.int64).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+    names = _mix(np.array(sets, np.int64).view(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
     more: dict[int, set[int]] = {}
     for follower, head in pairs.T.tolist():
         more.setdefault(follower, set()).add(head)
@@ -128,39 +128,42 @@ def _combine(ids: list[int | None], keys: list[np.ndarray]) -> list[np.ndarray]:
     return [np.concatenate([part, names[list(more[i])]]) if i in more else part for i, part in enumerate(parts)]
 
 
-def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the sketch's ``keys`` for every row."""
+def set_id(shingles: np.ndarray) -> int | None:
+    """Name of a set of shingles; none for an empty one."""
+    return xxh3_64_intdigest(shingles.tobytes()) - 2**63 if len(shingles) else None
+
+
+def sketch(docs: DataFrame, words: int, percent: int, remembered: int = 500_000) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``node`` (the name of the set) and the sketch's ``keys`` for every row. A set that
+    the task has met before, among the ``remembered`` latest at least, has no keys again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler(words)
+        shingle, met = Shingler(words), set()
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, sizes, keys = batch.column(0).to_pylist(), [], []
-            for doc_id, text in zip(ids, batch.column(1)):
+            if len(met) > remembered:
+                met.clear()
+            sizes, nodes, keys = [], [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles = shingle(text.as_py())
+                node = set_id(shingles) if doc_id is not None else None
                 sizes.append(len(shingles))
-                keys.append(sketch_keys(shingles if doc_id is not None else shingles[:0], percent))
-            keys = _combine(ids, keys)
+                nodes.append(node)
+                keys.append(sketch_keys(shingles if node not in met and node is not None else shingles[:0], percent))
+                met.add(node)
+            keys = _combine([node or 0 for node in nodes], keys)
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.ListArray.from_arrays(ends, np.concatenate(keys).astype(np.uint64).view(np.int64))],
-                names=["doc_id", "n_shingles", "keys"])
+                names=["doc_id", "n_shingles", "node", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From all (key, doc_id) rows of a partition, each document that shares a key with the first of all documents it
-    is joined to by shared keys: one row per document however many keys and partners it has."""
-    parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-    if not parts:
-        return
-    keys, ids = (np.concatenate(column) for column in zip(*parts))
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    head = np.repeat(ids[start], np.diff(np.append(start, len(keys))))
+    """From the (key, node) rows of a partition, sorted by key, each node with the first of all nodes it is joined to by
+    shared keys: one row per node however many keys and partners it has. Only nodes that share a key are held."""
     root: dict[int, int] = {}
 
     def find(node: int) -> int:
@@ -169,9 +172,20 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             node = up
         return node
 
-    for a, b in np.unique(np.stack([ids, head])[:, ids != head], axis=1).T.tolist():
-        a, b = find(a), find(b)
-        root[max(a, b)] = min(a, b)
+    last_key = last_head = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        heads = nodes[start]
+        if keys[0] == last_key:
+            heads[0] = last_head
+        last_key, last_head = keys[-1], heads[-1]
+        head = np.repeat(heads, np.diff(np.append(start, len(keys))))
+        for a, b in np.unique(np.stack([nodes, head])[:, nodes != head], axis=1).T.tolist():
+            a, b = find(a), find(b)
+            root[max(a, b)] = min(a, b)
     pairs = [(node, find(node)) for node in root]
     a, b = zip(*(pair for pair in pairs if pair[0] != pair[1])) if pairs else ((), ())
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -211,24 +225,38 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others: most texts needn't move to meet their ids.
+
+    The ids are marked in a bitmap of 2**18 words of 64 bits, so what is broadcast has that many rows at most. A bitmap
+    that fills up lets more rows through."""
+    place = F.xxhash64("doc_id", F.lit(23))
+    word, bit = F.shiftrightunsigned(place, 46), F.pmod(place, F.lit(64)).cast("int")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return (docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
+            .where(F.getbit("bits", F.col("bit")) == 1).drop("word", "bit", "bits"))
+
+
 def _compare(docs: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) found among the documents of each cell and family; ``cells`` has doc_id, cell, family."""
+    """Links (a, b) found among the sets of each cell and family; ``cells`` has node, doc_id, cell, family."""
     def search(rows: pa.Table) -> pa.Table:
         shingle, found = Shingler(words), []
-        family, ids, texts = rows["family"].to_numpy(), rows["doc_id"].to_numpy(), rows["text"]
+        family, ids, texts = rows["family"].to_numpy(), rows["node"].to_numpy(), rows["text"]
         order = np.argsort(family, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(family[order])) + 1):
             sets = [shingle(texts[int(i)].as_py()) for i in own]
+            # A repeated doc_id may bring other texts along.
+            sets = [held if set_id(held) == node else held[:0] for held, node in zip(sets, ids[own].tolist())]
             found += [(ids[own[a]], ids[own[b]]) for a, b in spanning_links(sets, percent)]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return (docs.select("doc_id", "text").join(cells, "doc_id").select("cell", "family", "doc_id", "text")
+    return (_among(docs.select("doc_id", "text"), cells).join(cells, "doc_id").select("cell", "family", "node", "text")
             .groupBy("cell").applyInArrow(search, "a long, b long"))
 
 
 def verified_links(docs: DataFrame, families: DataFrame, words: int, percent: int, cell_shingles: int, pivots: int = 8) -> DataFrame:
-    """Links that connect all linked documents of each family (``doc_id``, ``n_shingles``, ``family``).
+    """Links that connect all linked sets of each family (``node``, ``doc_id`` of a text, ``n_shingles``, ``family``).
 
     Small families share a cell. A large one is cut into blocks that all hold its first documents as well; through
     these nearly everything is connected in one pass over the blocks. Where that leaves more than one component,
@@ -240,30 +268,29 @@ def verified_links(docs: DataFrame, families: DataFrame, words: int, percent: in
     members = materialize(families.join(weight.withColumn("blocks", blocks), "family"), "family-members")
     small, large = members.where("blocks = 1"), members.where("blocks > 1")
     shared = F.pmod(F.xxhash64("family"), F.lit(2 * total // cell_shingles + 1))
-    block = lambda salt: F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col("blocks"))
-    first = F.row_number().over(Window.partitionBy("family").orderBy("doc_id"))
+    block = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.col("blocks"))
+    first = F.row_number().over(Window.partitionBy("family").orderBy("node"))
     everywhere = (large.withColumn("n", first).where(F.col("n") <= pivots)
                   .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     cell = F.xxhash64("family", "block")
-    cells = small.select("doc_id", "family", shared.alias("cell")).unionByName(
-        large.withColumn("block", block(1).cast("int")).select("doc_id", "family", "block")
-        .unionByName(everywhere.select("doc_id", "family", "block")).distinct().select("doc_id", "family", cell.alias("cell")))
+    cells = small.select("node", "doc_id", "family", shared.alias("cell")).unionByName(
+        large.withColumn("block", block(1).cast("int")).select("node", "doc_id", "family", "block")
+        .unionByName(everywhere.select("node", "doc_id", "family", "block")).distinct().select("node", "doc_id", "family", cell.alias("cell")))
     links = materialize(_compare(docs, cells, words, percent), "links")
     if large.isEmpty():
         return links
 
-    parts = materialize(large.join(connect(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                        .withColumn("root", F.coalesce("root", "doc_id")), "family-parts")
+    parts = materialize(large.join(connect(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "family-parts")
     main = (parts.groupBy("family", "root").count().groupBy("family")
             .agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("parts")).where("parts > 1").select("family", "main.root"))
     rest = parts.join(main.withColumnRenamed("root", "main"), "family").withColumn("outside", F.col("root") != F.col("main"))
     outside = rest.where("outside").groupBy("family").agg(F.ceil(F.sum("n_shingles") / cell_shingles).cast("int").alias("outside_blocks"))
     rest = rest.join(outside, "family").withColumn("row", block(2).cast("int"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    pairs = (rest.withColumn("column", each("outside_blocks")).select("doc_id", "family", "row", "column")
-             .unionByName(rest.where("outside").withColumn("column", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.col("outside_blocks")).cast("int"))
-                          .withColumn("row", each("blocks")).select("doc_id", "family", "row", "column")).distinct()
-             .select("doc_id", "family", F.xxhash64("family", "row", "column").alias("cell")))
+    pairs = (rest.withColumn("column", each("outside_blocks")).select("node", "doc_id", "family", "row", "column")
+             .unionByName(rest.where("outside").withColumn("column", F.pmod(F.xxhash64("node", F.lit(3)), F.col("outside_blocks")).cast("int"))
+                          .withColumn("row", each("blocks")).select("node", "doc_id", "family", "row", "column")).distinct()
+             .select("node", "doc_id", "family", F.xxhash64("family", "row", "column").alias("cell")))
     return links.unionByName(materialize(_compare(docs, pairs, words, percent), "more-links"))
 
 
@@ -272,21 +299,28 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_s
 
     Letters A to Z count as lower case; words are cut at ASCII white space. A text with fewer than ``words`` words is
     one shingle. Two documents are linked if their sets share at least ``percent`` per cent of their union, and a
-    component is named by its smallest doc_id. All links are found; shingles are told apart by 64-bit hashes.
+    component is named by its smallest doc_id. All links are found; shingles, and sets of them, are told apart by 64-bit hashes.
 
-    NULL texts and texts without words have no shingles and no links. Rows with the same doc_id count as one document
+    Equal sets are compared once. NULL texts and texts without words have no shingles and no links. Rows with the same doc_id count as one document
     that is linked wherever one of its texts is; rows without doc_id get no component. Other columns are ignored.
     """
     sketches = materialize(sketch(docs, words, percent), "sketches")
-    shared = (sketches.select(F.explode("keys").alias("key"), "doc_id").repartition("key")
+    # Documents with the same shingles are one node from here on; one of them lends its text.
+    sets = materialize(sketches.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-sets")
+    shared = (sketches.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key")
               .mapInArrow(_forest, "a long, b long"))
     candidates = connect(shared)
     families = (candidates.unionByName(candidates.select(F.col("root").alias("node"), "root")).distinct()
-                .withColumnsRenamed({"node": "doc_id", "root": "family"})
-                .join(sketches.groupBy("doc_id").agg(F.sum("n_shingles").alias("n_shingles")), "doc_id"))
-    found = connect(verified_links(docs, families, words, percent, cell_shingles))
-    return (sketches.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")))
+                .withColumnRenamed("root", "family").join(sets, "node"))
+    links = verified_links(docs, families, words, percent, cell_shingles)
+    # The texts of a repeated doc_id belong together.
+    texts = sketches.where("node IS NOT NULL").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
+    joined = sketches.join(texts, "doc_id").select("a", F.col("node").alias("b"))
+    found = sets.join(connect(links.unionByName(joined)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (sketches.select("doc_id", "n_shingles", "node").join(found.select("node", "root").join(named, "root"), "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
