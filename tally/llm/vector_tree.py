@@ -115,15 +115,17 @@ def _matrix(column: pd.Series) -> np.ndarray:
     return np.array(column.tolist(), np.float64).reshape(len(column), -1)
 
 
-def _top(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _top(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+         meets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row numbers of queries and of their k best vectors, and the scores; ties go to the smaller id.
 
-    Scores are rounded once, so they don't depend on the order of summation."""
+    ``meets`` tells which vectors each query is compared with, by default all. Scores are rounded once, so they don't
+    depend on the order of summation."""
     scores = queries @ vectors.T
-    likely = np.ones_like(scores, bool)
+    likely = np.ones_like(scores, bool) if meets is None else meets
     if scores.shape[1] > k:
-        edge = np.partition(scores, -k, axis=1)[:, -k]
-        likely = scores >= (edge - 1e-9 * (1 + np.abs(edge)))[:, None]
+        edge = np.partition(np.where(likely, scores, -np.inf), -k, axis=1)[:, -k]
+        likely = likely & (scores >= np.where(np.isfinite(edge), edge - 1e-9 * (1 + np.abs(edge)), -np.inf)[:, None])
     query, vector = np.nonzero(likely)
     exact = np.array([math.fsum(row) for row in (queries[query] * vectors[vector]).tolist()])
     order = np.lexsort((ids[vector], -exact, query))
@@ -151,6 +153,18 @@ def distinct_vectors(rows: DataFrame, most_ids: int) -> DataFrame:
             .groupBy("place", "vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
 
 
+def pack_leaves(counts: dict[int, int], rows: int) -> dict[int, tuple[int, int]]:
+    """First and next free block of each leaf. Blocks hold about ``rows`` vectors; leaves of one branch follow each other."""
+    blocks, block, held = {}, 0, 0
+    for leaf, count in sorted(counts.items()):
+        if held and held + count > rows:
+            block, held = block + 1, 0
+        needed = max(1, math.ceil(count / rows))
+        blocks[leaf] = block, block + needed
+        block, held = (block, held + count) if needed == 1 else (block + needed, 0)
+    return blocks
+
+
 def nearest(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 20,
             recall: float = 0.98, leaf_rows: int = 200, sample_rows: int = 20_000, most_leaves: int = 4096,
             calibration_rows: int = 100, block_rows: int = 5_000) -> DataFrame:
@@ -200,38 +214,46 @@ def nearest(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: s
     depths = np.sort([order[q][leaf] for q, leaf, place in zip(true["query"], true["leaf"], true["place"]) if place != tested["place"][q]])
     visits = int(depths[min(len(depths) - 1, math.ceil(recall * len(depths)))]) + 1 if len(depths) else 1
 
+    # Neighbouring leaves share a block, and a crowded leaf takes several. A query gets its best vectors once per block.
+    counts = {r.leaf: r["count"] for r in indexed.groupBy("leaf").count().collect()}  # one row per leaf
+    blocks = pack_leaves(counts, block_rows)
+
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                leaves = [tree.best_first(point, visits) for point in _matrix(batch["vector"])]
-                yield batch.assign(leaf=leaves)
-
-    visiting = materialize(asked.mapInPandas(visit, "place long, vector array<double>, leaf array<long>"), "query-leaves") \
-        .withColumn("leaf", F.explode("leaf"))
-
-    # A crowded leaf is cut into blocks on both sides; every block of queries meets every block of vectors.
-    blocks = lambda counted, name: counted.groupBy("leaf").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
-    sides = F.broadcast(materialize(blocks(indexed, "vector_blocks").join(blocks(visiting, "query_blocks"), "leaf"), "leaf-blocks"))  # a row per leaf
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = (visiting.join(sides, "leaf").withColumn("qb", F.pmod("place", F.col("query_blocks")).cast("int"))
-            .withColumn("vb", each("vector_blocks")).select("leaf", "qb", "vb", "place", "vector"))
-    right = (indexed.join(sides, "leaf").withColumn("vb", F.pmod(F.col("place"), F.col("vector_blocks")).cast("int"))
-             .withColumn("qb", each("query_blocks")).select("leaf", "qb", "vb", "ids", "vector"))
+            if not len(batch):
+                continue
+            by_block: list[dict[int, list[int]]] = []
+            for point in _matrix(batch["vector"]):
+                by_block.append({})
+                for leaf in tree.best_first(point, visits):
+                    for block in range(*blocks.get(leaf, (0, 0))):
+                        by_block[-1].setdefault(block, []).append(leaf)
+            yield (batch[["place", "vector"]].assign(block=[list(b) for b in by_block], leaves=[list(b.values()) for b in by_block])
+                   .explode(["block", "leaves"]).dropna(subset="block"))
+
+    visiting = materialize(asked.mapInPandas(visit, "place long, vector array<double>, block int, leaves array<long>"), "query-leaves")
+    parts = F.broadcast(visiting.groupBy("block").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts")))  # a row per block
+    left = visiting.join(parts, "block").select("block", F.pmod("place", F.col("parts")).cast("int").alias("part"), "place", "vector", "leaves")
+    starts = F.broadcast(spark.createDataFrame([(leaf, *ends) for leaf, ends in blocks.items()], "leaf long, start int, end int"))
+    right = (indexed.join(starts, "leaf")
+             .withColumn("block", (F.col("start") + F.pmod("place", F.col("end") - F.col("start"))).cast("int")).join(parts, "block")
+             .select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "leaf", "ids", "vector"))
 
     def search(asking: pa.Table, held: pa.Table) -> pa.Table:
         out: dict[str, list] = {"place": [], "score": [], "ids": []}
         if asking.num_rows and held.num_rows:
             points, vectors, places, ids = _lists(asking["vector"]), _lists(held["vector"]), asking["place"].to_numpy(), held["ids"].to_pylist()
-            first = np.array([i[0] for i in ids])
+            first, leaf, visited = np.array([i[0] for i in ids]), held["leaf"].to_numpy(), asking["leaves"].to_pylist()
             for start in range(0, len(points), 500):
-                query, found, score = _top(points[start:start + 500], vectors, first, k + 1)
+                meets = np.array([np.isin(leaf, own) for own in visited[start:start + 500]])
+                query, found, score = _top(points[start:start + 500], vectors, first, k + 1, meets)
                 out["place"] += places[start + query].tolist()
                 out["score"] += score.tolist()
                 out["ids"] += [ids[v] for v in found]
         return pa.table(out, schema=pa.schema([("place", pa.int64()), ("score", pa.float64()), ("ids", pa.list_(pa.int64()))]))
 
-    cells = ["leaf", "qb", "vb"]
-    found = left.groupBy(*cells).cogroup(right.groupBy(*cells)).applyInArrow(search, "place long, score double, ids array<long>")
+    found = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")) \
+        .applyInArrow(search, "place long, score double, ids array<long>")
 
     def first(rows: DataFrame, by: str, tie: str, most: int) -> DataFrame:
         return rows.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(F.desc("score"), tie))).where(F.col("rank") <= most)
