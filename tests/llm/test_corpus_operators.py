@@ -43,6 +43,25 @@ def test_similar_documents_equal_brute_force(spark, words, percent, cell_shingle
     assert [got[i] for i in range(len(texts))] == brute_components(texts, words, percent)
 
 
+def test_repeated_ids_and_copies_in_components(spark):
+    line = " ".join(f"w{i}" for i in range(40))
+    rows = [(5, line), (9, line), (9, "quite another text of six words"), (7, "Quite another text of six words"), (3, line + " end"),
+            (2, "alone"), (None, line), (8, None), (8, None), (6, ""), (4, line)]
+    docs = spark.createDataFrame([(i, t, None, 0) for i, t in rows], DOCS).repartition(4)
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()), key=str)
+    assert got == sorted([(5, 36, 3), (9, 36, 3), (9, 2, 3), (7, 2, 3), (3, 37, 3), (2, 1, 2), (None, 36, None), (8, 0, 8), (8, 0, 8),
+                          (6, 0, 6), (4, 36, 3)], key=str)
+    kept = sorted(str(r.doc_id) for r in ngram_join.one_of_each(docs).collect())
+    assert kept == ["2", "3", "6", "8", "8", "None"]
+
+
+def test_bitmap_keeps_all_wanted_rows(spark):
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = docs.where("doc_id % 1000 < 2")
+    kept = ngram_join._among(docs, wanted)
+    assert kept.columns == docs.columns and wanted.join(kept, "doc_id", "left_anti").isEmpty() and kept.count() < 500
+
+
 def test_mix_meets_targets_and_limits(spark):
     rng = random.Random(1)
     rows = [(i, " ".join("w" * rng.randint(1, 60)) if i % 50 else None, rng.choice(["a", "b", "c", "d", None]), 0) for i in range(900)]
@@ -80,7 +99,8 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard(docs.limit(0), key).count() == 0
 
 
-def test_nearest_vectors_against_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [120, 5000])
+def test_nearest_vectors_against_brute_force(spark, block_rows):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(8, 16))
     vectors = (centres[rng.integers(0, 8, 1500)] + 0.3 * rng.normal(size=(1500, 16))).astype(np.float32)
@@ -89,7 +109,7 @@ def test_nearest_vectors_against_brute_force(spark):
     rows += [(5000, None, 0), (5020, [0.0] * 16, 0), (5040, [float("nan")] * 16, 0), (5060, [None] * 16, 0), (None, [1.0] * 16, 0)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, score int")
     got = {}
-    for r in vector_tree.nearest(table, table.where("vec_id % 20 = 0"), k=10, leaf_rows=50).orderBy("query_id", "rank").collect():
+    for r in vector_tree.nearest(table, table.where("vec_id % 20 = 0"), k=10, leaf_rows=50, block_rows=block_rows).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
     exact, hits = vectors.astype(float), 0
     for q in range(0, 1500, 20):
@@ -102,6 +122,11 @@ def test_nearest_vectors_against_brute_force(spark):
     assert vector_tree.nearest(table.limit(0), table).count() == 0
 
 
+def test_leaves_share_blocks():
+    assert vector_tree.pack_leaves({0: 4, 1: 5, 2: 3, 5: 25, 7: 1}, 10) == {0: (0, 1), 1: (0, 1), 2: (1, 2), 5: (2, 5), 7: (5, 6)}
+    assert vector_tree.pack_leaves({}, 10) == {}
+
+
 def test_repeated_rows_take_no_places_among_the_ids_of_a_vector(spark):
     table = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(40)] * 2, "vec_id long, embedding array<float>")
     (row,) = vector_tree.distinct_vectors(vector_tree.proper_vectors(table, "vec_id", "embedding"), 21).collect()
