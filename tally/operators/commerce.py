@@ -78,16 +78,22 @@ def regional_growth(tx: DataFrame, grain: str = "day") -> DataFrame:
     return prev.withColumn("growth_rate", pct_change(F.col("monthly_revenue"), F.col("prev_month_revenue")))
 
 
-def exact_sum(column: str) -> Column:
+def amount_sums(column: str) -> tuple[Column, Column]:
     """Sum of amounts as decimals, which doesn't depend on the order of the rows: customers who spent the same share a
-    rank. Partial sums can be summed again."""
-    return F.sum(F.col(column).try_cast("decimal(28,8)"))
+    rank. The second sum is of those that are no such decimals, NaN and amounts from 10^20 on. Both can be summed again."""
+    fitting = F.col(column).try_cast("decimal(28,8)")
+    return F.sum(fitting), F.sum(F.when(fitting.isNull(), F.col(column)))
+
+
+def whole_sum(fitting: Column, others: Column) -> Column:
+    """Total of both sums, NULL if there was no amount."""
+    return F.when(others.isNull(), fitting.cast("double")).otherwise(F.coalesce(fitting.cast("double"), F.lit(0.0)) + others)
 
 
 def customer_totals(e: DataFrame) -> DataFrame:
     """Spend, frequency and last purchase per customer_id of enriched rows."""
     return e.groupBy("customer_id").agg(
-        exact_sum("revenue").cast("double").alias("total_spent"),
+        whole_sum(*amount_sums("revenue")).alias("total_spent"),
         F.count("transaction_id").alias("transaction_count"),
         F.avg("revenue").alias("avg_transaction_value"),
         F.max("transaction_date").alias("last_purchase_date"))
@@ -249,11 +255,11 @@ def price_realization(tx: DataFrame, catalog: DataFrame) -> DataFrame:
         F.try_divide(avg_price, F.col("list_price")).alias("realization"))
 
 
-def customer_tiers(e: DataFrame, tiers: Sequence[tuple[int, str]] = CUSTOMER_TIERS,
-                   rest: str = CUSTOMER_TIER_REST, revenue_col: str = "revenue") -> DataFrame:
-    """customer_id -> customer_tier by global spending rank. ``e`` holds
-    enriched rows, or any finer per-customer partial sums in ``revenue_col``."""
-    spent = e.groupBy("customer_id").agg(exact_sum(revenue_col).cast("double").alias("total_spent"))
+def customer_tiers(sums: DataFrame, tiers: Sequence[tuple[int, str]] = CUSTOMER_TIERS,
+                   rest: str = CUSTOMER_TIER_REST) -> DataFrame:
+    """customer_id -> customer_tier by global spending rank. ``sums`` holds
+    both ``amount_sums`` of parts of each customer's rows as ``_spent`` and ``_others``."""
+    spent = sums.groupBy("customer_id").agg(whole_sum(F.sum("_spent"), F.sum("_others")).alias("total_spent"))
     ranked = global_rank(spent, "total_spent", out="_tier_rank")
     return ranked.select("customer_id", rank_tiers(F.col("_tier_rank"), tiers, rest).alias("customer_tier"))
 
@@ -265,10 +271,11 @@ def customer_tier_channel_mix(tx: DataFrame) -> DataFrame:
     per-customer rows only and a hot customer costs one row, not a third of the
     table.
     """
+    spent, others = amount_sums("revenue")
     per = enrich(tx).groupBy("customer_id", "channel").agg(
-        F.sum("revenue").alias("_rev"), exact_sum("revenue").alias("_spent"), F.count(F.lit(1)).alias("_rows"))
+        F.sum("revenue").alias("_rev"), spent.alias("_spent"), others.alias("_others"), F.count(F.lit(1)).alias("_rows"))
     # Customer totals come from the per-channel sums: one scan of the table.
-    tiers = customer_tiers(per, revenue_col="_spent")
+    tiers = customer_tiers(per)
     joined = join_on_keys(per, tiers, ["customer_id"])
     return joined.groupBy("customer_tier", "channel").agg(
         F.sum("_rev").alias("revenue"), F.sum("_rows").alias("transactions"),
@@ -287,7 +294,7 @@ def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2
     flagged = flag_anomalies(tx, p, sigmas)
     anomalous = F.col("is_high_value") | F.col("is_outlier")
     per = flagged.groupBy("customer_id").agg(
-        exact_sum("revenue").cast("double").alias("total_spent"),
+        whole_sum(*amount_sums("revenue")).alias("total_spent"),
         F.count_if(anomalous).alias("_n"),
         F.count_if("is_high_value").alias("_hv"),
         F.count_if("is_outlier").alias("_out"),
@@ -321,3 +328,32 @@ def segment_sales(tx: DataFrame, profiles: DataFrame) -> DataFrame:
         F.sum("_n").alias("transactions"), F.count("customer_id").alias("customers"), F.sum("_revenue").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy("month"))
     return per.withColumn("revenue_share_pct", F.try_divide(F.col("revenue") * 100.0, total))
+
+
+def catalog_names(products: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``product`` as stored and the ``catalog_product`` it means: spaces around it and case don't matter, an exact match
+    goes first, then the smallest name. Names without a match are left out."""
+    plain = lambda name: F.lower(F.trim(name))
+    listed = catalog.select(F.col("product").alias("_listed")).distinct()
+    return (products.select("product").distinct().join(listed, plain(F.col("product")) == plain(F.col("_listed"))).groupBy("product")
+            .agg(F.coalesce(F.max(F.when(F.col("_listed") == F.col("product"), F.col("_listed"))), F.min("_listed")).alias("catalog_product")))
+
+
+def bought_together(tx: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of catalog products that the same customers buy, with their ``lift`` over chance.
+
+    Customers with the same set of products are counted together before pairs are made, so the work after that grows
+    with the number of different sets, not of customers. Repeated rows don't matter.
+    """
+    bought = tx.where(F.col("customer_id").isNotNull()).select("customer_id", "product").distinct()
+    sets = (bought.join(catalog_names(bought, catalog), "product").groupBy("customer_id")
+            .agg(F.sort_array(F.collect_set("catalog_product")).alias("products")).groupBy("products").agg(F.count("*").alias("n")))
+    counts = materialize(sets.withColumn("product_a", F.explode("products")).withColumn("product_b", F.explode("products"))
+                         .where("product_a <= product_b").groupBy("product_a", "product_b").agg(F.sum("n").alias("customers_both"))
+                         .crossJoin(F.broadcast(sets.agg(F.sum("n").alias("buyers")))), "bought-together")
+    alone = counts.where("product_a = product_b")
+    a = alone.select("product_a", F.col("customers_both").alias("customers_a"))
+    b = alone.select("product_b", F.col("customers_both").alias("customers_b"))
+    lift = F.col("customers_both") * F.col("buyers") / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    return (counts.where("product_a < product_b").join(a, "product_a").join(b, "product_b")
+            .select("product_a", "product_b", "customers_a", "customers_b", "customers_both", lift.alias("lift")))

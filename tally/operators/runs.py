@@ -6,11 +6,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.exprs import as_utc_instant, utc_date
 from tally.operators.merge import current_run_states
+from tally.operators.metrics import DEFAULT_GRID, Grid
 
 DEFAULT_AT = dt.datetime(2024, 6, 9, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -89,3 +90,37 @@ def queue_wait_trend(runs: DataFrame) -> DataFrame:
     return waits.groupBy("hour", "flow").agg(
         F.count(F.lit(1)).alias("runs"), F.count("_w").alias("started_runs"), F.avg("_w").alias("mean_wait_s"),
         F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _w)").alias("p95_wait_s"))
+
+
+def load_history(runs: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Runs waiting and running and workers busy and idle at every point of ``grid``, also where nothing happens.
+
+    Takes raw snapshots. Starts and ends are summed per point first, so no run is repeated for the points it covers,
+    and the running sums go over one row per point (and worker) whatever the number of runs.
+    """
+    states = current_run_states(runs, ties=("queued_at", "flow", "worker"))
+    # The first point at or after a time; what was open before the grid begins is open at its first point.
+    point = lambda ts: F.when(F.col(ts).isNotNull(), F.greatest(
+        -F.floor(-(F.unix_micros(ts) - grid.start_us) / F.lit(grid.step_us)), F.lit(0))).alias("k")
+    change = lambda ts, kind, by: F.struct(point(ts), F.lit(kind).alias("kind"), F.lit(by).cast("long").alias("by"))
+
+    def changes(kind: str, start: str, end: str) -> DataFrame:
+        open_ = F.col(end).isNull() | (F.col(end) > F.col(start))
+        return (states.where(F.col(start).isNotNull() & open_)
+                .select("worker", F.inline(F.array(change(start, kind, 1), change(end, kind, -1)))).where(F.col("k") <= grid.last_k))
+
+    running = changes("running", "started_at", "ended_at")
+    # A worker is busy from when its open runs leave zero until they return to it.
+    open_runs = F.sum("by").over(Window.partitionBy("worker").orderBy("k"))
+    busy = (running.where("worker IS NOT NULL").groupBy("worker", "k").agg(F.sum("by").alias("by"))
+            .select("worker", "k", "by", (open_runs > 0).cast("long").alias("now"), (open_runs - F.col("by") > 0).cast("long").alias("before"))
+            .select("k", F.lit("active").alias("kind"), (F.col("now") - F.col("before")).alias("by")))
+    every = changes("pending", "queued_at", "started_at").unionByName(running).select("k", "kind", "by").unionByName(busy)
+    per_point = (every.groupBy("k").agg(*(F.sum(F.when(F.col("kind") == kind, F.col("by"))).alias(kind) for kind in ("pending", "running", "active"))))
+    upto = Window.orderBy("k")  # one row per point of the grid
+    total = lambda kind: F.coalesce(F.sum(kind).over(upto), F.lit(0)).alias(kind)
+    points = states.sparkSession.range(grid.last_k + 1).withColumnRenamed("id", "k").join(per_point, "k", "left")
+    known = states.agg(F.count_distinct("worker").alias("known"))
+    return (points.select("k", total("pending"), total("running"), total("active")).crossJoin(F.broadcast(known))
+            .select(grid.time_of(F.col("k")).alias("ts"), "pending", "running", F.col("active").alias("active_workers"),
+                    (F.col("known") - F.col("active")).alias("idle_workers")))

@@ -81,6 +81,11 @@ def anomalies_by_customer_tier(spark: SparkSession, root: str) -> DataFrame:
     return ops.anomalies_by_customer_tier(_tx(spark, root))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog products that the same customers buy, for cross-selling."""
+    return ops.bought_together(read_table(spark, root, "shop_transactions"), read_table(spark, root, "product_catalog"))
+
+
 # DuckDB statements of the same reports. ``ENRICHED`` is the shared row-level
 # revenue and profit definition.
 ENRICHED = """
@@ -315,3 +320,18 @@ UNION ALL SELECT 'regional_growth', count(*) FROM ({REGIONAL_GROWTH_SQL})
 UNION ALL SELECT 'customer_segments', count(*) FROM ({CUSTOMER_SEGMENTS_SQL})
 UNION ALL SELECT 'channel_effectiveness', count(*) FROM ({CHANNEL_EFFECTIVENESS_SQL})
 UNION ALL SELECT 'transaction_anomalies', count(*) FROM ({TRANSACTION_ANOMALIES_SQL})"""
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH names AS (
+  SELECT t.product, coalesce(max(c.product) FILTER (WHERE c.product = t.product), min(c.product)) AS name
+  FROM (SELECT DISTINCT product FROM shop_transactions) t
+  JOIN product_catalog c ON lower(trim(c.product, ' ')) = lower(trim(t.product, ' ')) GROUP BY t.product),
+bought AS (SELECT DISTINCT customer_id, name FROM shop_transactions JOIN names USING (product) WHERE customer_id IS NOT NULL),
+buyers AS (SELECT name, count(*) AS n FROM bought GROUP BY name),
+pairs AS (
+  SELECT a.name AS product_a, b.name AS product_b, count(*) AS customers_both
+  FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.name < b.name GROUP BY ALL)
+SELECT product_a, product_b, a.n AS customers_a, b.n AS customers_b, customers_both,
+  customers_both * (SELECT count(DISTINCT customer_id) FROM bought) / (a.n * b.n)::DOUBLE AS lift
+FROM pairs JOIN buyers a ON a.name = product_a JOIN buyers b ON b.name = product_b"""

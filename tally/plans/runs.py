@@ -12,6 +12,11 @@ def _states(spark: SparkSession, root: str) -> DataFrame:
     return ops.current_run_states(read_table(spark, root, "runs"))
 
 
+def run_load_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load of the scheduler minute by minute."""
+    return ops.load_history(read_table(spark, root, "runs"))
+
+
 def run_success_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.success_rate(_states(spark, root))
 
@@ -109,3 +114,18 @@ placed AS (
 SELECT hour, flow, count(*) AS runs, count(wait) AS started_runs, avg(wait) AS mean_wait_s,
   min(wait) FILTER (WHERE 100 * place >= 95 * started) AS p95_wait_s
 FROM placed GROUP BY hour, flow"""
+
+
+RUN_LOAD_HISTORY_SQL = """
+WITH states AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY
+    (worker IS NOT NULL)::INT + (started_at IS NOT NULL)::INT + (ended_at IS NOT NULL)::INT + (succeeded IS NOT NULL)::INT DESC,
+    ended_at DESC NULLS LAST, started_at DESC NULLS LAST, succeeded DESC NULLS LAST, queued_at DESC, flow DESC,
+    worker DESC NULLS LAST) = 1),
+points AS (SELECT unnest(generate_series(TIMESTAMP '2024-06-03', TIMESTAMP '2024-06-10', INTERVAL 1 MINUTE)) AS ts),
+load AS (
+  SELECT p.ts, count(*) FILTER (WHERE queued_at <= p.ts AND (started_at IS NULL OR started_at > p.ts)) AS pending,
+    count(*) FILTER (WHERE started_at <= p.ts AND (ended_at IS NULL OR ended_at > p.ts)) AS running,
+    count(DISTINCT worker) FILTER (WHERE started_at <= p.ts AND (ended_at IS NULL OR ended_at > p.ts)) AS active_workers
+  FROM points p LEFT JOIN states ON queued_at <= p.ts OR started_at <= p.ts GROUP BY p.ts)
+SELECT *, (SELECT count(DISTINCT worker) FROM states) - active_workers AS idle_workers FROM load"""

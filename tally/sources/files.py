@@ -4,9 +4,9 @@ audit of written report folders."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +15,26 @@ MICROS_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # Stands for a quoted empty field while it is read, which Spark would otherwise not tell from a missing one.
 _EMPTY = "\x00"
+# CSV readers change carriage returns inside of values, and NUL stands for something else. They are written as two
+# characters that begin with a control character, which is written so as well.
+_ESCAPED = (("\x01", "\x011"), ("\r", "\x01r"), ("\x00", "\x010"))
+
+
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _texts(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = False) -> None:
     """Replace ``path`` with ``df`` as CSV. Partitions are written in parallel;
     ``single_file`` funnels the (small) report through one task on request."""
-    out = df.coalesce(1) if single_file else df
+    out = df.withColumns({c: _replaced(F.col(c), _ESCAPED) for c in _texts(df.schema)})
+    out = out.coalesce(1) if single_file else out
     # Writers trim surrounding white space by default; values must stay as stored.
     (out.write.mode("overwrite").option("header", header)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -33,8 +47,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     read = (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("escape", '"').option("emptyValue", _EMPTY).option("timestampFormat", MICROS_TIMESTAMP).csv(path))
-    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
-    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
+    plain = lambda c: _replaced(F.col(c), [(new, old) for old, new in _ESCAPED[::-1]])
+    return read.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(plain(c)) for c in _texts(schema)})
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

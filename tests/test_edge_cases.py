@@ -32,6 +32,16 @@ def test_equal_spenders_share_a_rank_in_any_order(spark):
     assert [r[0] for r in ranks] == [1, 1]
 
 
+@pytest.mark.parametrize("price", [float("nan"), 1e23])
+def test_awkward_revenues_count_for_their_customer(spark, price):
+    rows = [sale(1, "a", 10.0), sale(2, "a", price), sale(3, "b", 20.0), sale(4, "c", None)]
+    tx = spark.createDataFrame(rows, TX)
+    got = {r.customer_id: (str(r.total_spent), r.spending_rank) for r in commerce.customer_segments(tx).collect()}
+    assert got == {"a": (str(10 + price), 1), "b": ("20.0", 2), "c": ("None", 3)}
+    mix = commerce.customer_tier_channel_mix(tx).collect()
+    assert [(r.customer_tier, r.customers) for r in mix] == [("VIP", 3)]
+
+
 def test_products_are_not_shuffled_for_the_median(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -43,7 +53,7 @@ def test_products_are_not_shuffled_for_the_median(spark):
 
 
 def test_csv_reads_back_as_written(spark, tmp_path):
-    texts = ["", None, " ", "a\nb", 'say "x"', "back\\slash", '\\"', "a,b", "plain", "\\"]
+    texts = ["", None, "a\rb", "\r", "\r\n", "\x00", "a\x00", "\x01r\x01\x011", " ", "a\nb", 'say "x"', "back\\slash", '\\"', "a,b", "plain", "\\"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n long, t string")
     files.write_reports({"report": df}, str(tmp_path))
     got = files.read_csv(spark, str(tmp_path / "report"), df.schema)

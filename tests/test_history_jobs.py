@@ -7,10 +7,11 @@ from helpers import check_against_sql
 
 from tally.operators import commerce, metrics, runs
 from tally.operators.cleaning import judge_transactions, one_row_per_sale
+from tally.plans import commerce as commerce_jobs
 from tally.plans import metrics as metric_jobs
 from tally.plans import runs as run_jobs
 from tally.plans import storage
-from tally.sources.tables import SCHEMAS
+from tally.sources.tables import SCHEMAS, read_table
 
 CASES = [
     (run_jobs.run_queue_wait_trend, run_jobs.RUN_QUEUE_WAIT_TREND_SQL),
@@ -18,6 +19,8 @@ CASES = [
     (storage.metrics_rollup, storage.METRICS_ROLLUP_SQL),
     (storage.transactions_clean_load, storage.TRANSACTIONS_CLEAN_LOAD_SQL),
     (storage.segment_sales_history, storage.SEGMENT_SALES_HISTORY_SQL),
+    (run_jobs.run_load_history, run_jobs.RUN_LOAD_HISTORY_SQL),
+    (commerce_jobs.products_bought_together, commerce_jobs.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 
@@ -78,3 +81,15 @@ def test_segment_is_that_of_the_time_of_sale(spark):
                                      SCHEMAS["customer_profiles"])
     found = {r.segment: (r.transactions, r.customers, r.revenue_share_pct) for r in commerce.segment_sales(tx, profiles).collect()}
     assert found == {None: (2, 1, 50.0), "old": (1, 1, 25.0), "new": (1, 1, 25.0)}
+
+
+def test_load_agrees_with_activity_and_queue_at_any_point(spark, medium):
+    history = {r.ts: r for r in run_jobs.run_load_history(spark, medium).collect()}
+    assert len(history) == 7 * 24 * 60 + 1
+    states = runs.current_run_states(read_table(spark, medium, "runs"), ties=("queued_at", "flow", "worker"))
+    for ts in sorted(history)[777::4000]:
+        now = ts.replace(tzinfo=dt.timezone.utc)
+        workers = runs.worker_activity(states, now).first()
+        queue = runs.queue_status(states, now).groupBy().sum("pending", "running").first()
+        assert (history[ts].active_workers, history[ts].idle_workers) == (workers.active_workers, workers.idle_workers)
+        assert (history[ts].pending, history[ts].running) == tuple(queue)
