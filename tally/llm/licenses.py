@@ -59,7 +59,39 @@ SENTENCES = {
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0.",
     "cc-by-sa-4": "Licensed under CC BY-SA 4.0.",
     "cc-by-4": "Licensed under CC BY 4.0.",
+    "library-free": "This library is free software;",
+    "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl2-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl-title": "Mozilla Public License Version 2.0",
 }
+#: The header of further GNU licences: identifier, name and version.
+_GNU = (("lgpl2", "LGPL-2.1-or-later", "Lesser General Public License", "2.1"), ("lgpl3", "LGPL-3.0-or-later", "Lesser General Public License", "3"),
+        ("agpl3", "AGPL-3.0-or-later", "Affero General Public License", "3"))
+SENTENCES |= {
+    f"{name}-redistribute{end}": f"you can redistribute it and/or modify it under the terms of the GNU {title} as published by the Free Software "
+                                 f"Foundation{mark} either version {version} of the License, or (at your option) any later version."
+    for name, _, title, version in _GNU for end, mark in (("", ","), ("-parted", ";"))}
+
+#: Names by which notices call a licence, and the notices.
+NAMES = {
+    "MIT": ("the MIT License", "MIT License", "the MIT licence", "MIT"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GNU GPL v3", "the GPLv3", "GPLv3"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GNU GPL v2", "the GPLv2", "GPLv2"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0", "the LGPLv3", "LGPLv3"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1", "the LGPLv2.1", "LGPLv2.1"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0", "the AGPLv3", "AGPLv3"),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, v. 2.0", "MPL 2.0"),
+    "BSD-3-Clause": ("the BSD 3-Clause License", "the 3-Clause BSD License"), "BSD-2-Clause": ("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "ISC": ("the ISC License",), "Unlicense": ("the Unlicense",),
+}
+_SUBJECTS = ("", "This project is ", "This file is ", "This software is ", "This program is ", "This work is ", "This code is ", "This library is ")
+_VERBS = ("licensed under ", "released under ", "distributed under ")
 
 #: Licence and its ordered sentence identifiers; a longer rule wins over a shorter one at the same place.
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -74,8 +106,15 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)), ("CC-BY-SA-4.0", ("cc-by-sa-4",)), ("CC-BY-4.0", ("cc-by-4",)),
+    *((license_id, (free, f"{name}-redistribute{end}")) for name, license_id, _, _ in _GNU for free in ("gpl-free", "library-free")
+      for end in ("", "-parted")),
+    ("MPL-2.0", ("mpl-header",)), ("Unlicense", ("unlicense",)), ("GPL-3.0", ("gpl3-title",)), ("GPL-2.0", ("gpl2-title",)),
+    ("LGPL-3.0", ("lgpl3-title",)), ("LGPL-2.1", ("lgpl2-title",)), ("AGPL-3.0", ("agpl3-title",)), ("MPL-2.0", ("mpl-title",)),
 )
 
+#: A machine-readable line names its licences itself.
+_TAG = re.compile(r"SPDX-License-Identifier:[^\S\n]*([\w.+-]+(?:[^\S\n]+(?:OR|AND|WITH)[^\S\n]+[\w.+-]+)*)")
+
 #: A sentence ends at a mark before white space, or at a blank line.
 _SENTENCE = re.compile(r"(?:[^.:;!?\n]|[.:;!?](?![\s]|$)|\n(?![^\S\n]*\n))+[.:;!?]*")
 _NOISE = re.compile(r"[\W_]+")
@@ -97,8 +136,14 @@ class SentenceRules:
             known = self.endings if text.startswith(ANY) else self.known
             pieces = filter(None, map(normal, _SENTENCE.findall(text.removeprefix(ANY))))
             parts[name] = [known.setdefault(piece, f"{name}/{n}" if n else name) for n, piece in enumerate(pieces)]
+        for license_id, names in NAMES.items():
+            for notice in (normal(subject + verb + name) for subject in _SUBJECTS for verb in _VERBS for name in names):
+                # A sentence that a rule names keeps its identifier.
+                self.known.setdefault(notice, f"notice/{license_id}")
+        notices = [(license_id, (f"notice/{license_id}",)) for license_id in NAMES]
+        parts |= {rule[0]: list(rule) for _, rule in notices}
         #: Licence, the rule as given, and the identifiers of all its sentences.
-        self.rules = sorted(((license_id, rule, tuple(part for name in rule for part in parts[name])) for license_id, rule in rules),
+        self.rules = sorted(((license_id, rule, tuple(part for name in rule for part in parts[name])) for license_id, rule in (*rules, *notices)),
                             key=lambda rule: -len(rule[2]))
         self.gap = gap
         self.shortest = min(map(len, (*self.known, *self.endings)))
@@ -141,6 +186,9 @@ class SentenceRules:
                     i += len(parts) - 1
                     break
             i += 1
+        if "SPDX-License-Identifier:" in text:
+            found += [(tag.group(1), *tag.span(), ["spdx"]) for tag in _TAG.finditer(text)]
+            found.sort(key=lambda licence: licence[1])
         return found
 
 
