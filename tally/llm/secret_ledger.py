@@ -8,6 +8,7 @@ findings back to every document that holds the blob.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.tables import map_rows
+from tally.llm.tables import map_rows, unused
 from tally.session import run_folder
 
 #: A private key with its body, up to its END line. Where that is missing, the key ends with its base64: lines of it, or
@@ -36,12 +37,15 @@ RULES: tuple[tuple[str, str, int, int], ...] = (
     ("private_key", _PRIVATE_KEY, 0, 1),
     ("hosting_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
-#: Part of every ledger entry: blobs are scanned again when it changes.
-RULE_VERSION = "3"
 
 SPANS = "array<struct<kind: string, start: int, stop: int>>"
 
 
+def version_of(rules: tuple) -> str:
+    """Part of every ledger entry: blobs are scanned again when the rules change."""
+    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+
+
 def find_secrets(text: str, rules: tuple = RULES) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end exclusive, in code points) by start, then kind as listed."""
     found = []
@@ -67,7 +71,7 @@ def read_ledger(docs: DataFrame, ledger: str, version: str) -> DataFrame:
     return known.where(F.col("rules") == version).dropDuplicates(["blob"])
 
 
-def scan(docs: DataFrame, ledger: str | None = None, rules: tuple = RULES, version: str = RULE_VERSION) -> DataFrame:
+def scan(docs: DataFrame, ledger: str | None = None, rules: tuple = RULES) -> DataFrame:
     """Scan ``docs`` (``doc_id``, ``text``) and return ``doc_id``, ``blob`` and ``spans`` per row.
 
     ``ledger`` is a shared folder that later scans use again; without it, the
@@ -76,6 +80,7 @@ def scan(docs: DataFrame, ledger: str | None = None, rules: tuple = RULES, versi
     counts as empty and has no spans; repeated rows, and rows without doc_id,
     each get their result; other columns are ignored.
     """
+    version = version_of(rules)
     ledger = ledger or run_folder(docs.sparkSession, "secret-ledger")
     versions = docs.select("doc_id", "text", blob_id(F.col("text")).alias("blob"))
     held = versions.select("doc_id", "blob")
@@ -99,21 +104,24 @@ def scan(docs: DataFrame, ledger: str | None = None, rules: tuple = RULES, versi
 
 
 def redact(docs: DataFrame, ledger: str | None = None, mask: str = "[secret]") -> DataFrame:
-    """Replace every secret in the texts by ``mask``; all rows and columns stay, ``n_chars`` follows the text."""
+    """Replace every secret in the texts by ``mask``; all rows and columns stay, ``n_chars`` follows the text.
+
+    NULL and empty texts stay as they are; repeated rows are masked alike."""
+    blob, secrets = unused(docs, "_blob"), unused(docs, "_spans")
     found = (scan(docs, ledger).where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"]))
-    texts = docs.withColumn("_blob", blob_id(F.col("text"))).join(
-        found.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "_blob", "left")
+    texts = docs.withColumn(blob, blob_id(F.col("text"))).join(
+        found.select(F.col("blob").alias(blob), F.col("spans").alias(secrets)), blob, "left")
     # Left to right; a span that overlaps the one before it joins that one's mask.
     cut = F.aggregate(
-        F.col("_spans"), F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
+        F.col(secrets), F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda done, span: F.struct(
             F.when(span["start"] >= done["at"], F.concat(
                 done["done"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit(mask)))
             .otherwise(done["done"]).alias("done"),
             F.greatest(done["at"], span["stop"]).alias("at")),
         lambda done: F.concat(done["done"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    texts = texts.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
+    texts = texts.withColumn("text", F.when(F.col(secrets).isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
-        texts = texts.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
+        texts = texts.withColumn("n_chars", F.when(F.col(secrets).isNull(), F.col("n_chars"))
                                  .otherwise(F.length("text").cast("long")))
     return texts.select(*docs.columns)

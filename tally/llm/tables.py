@@ -26,6 +26,14 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def unused(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``frame`` has no column of that name."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words of a text as UTF-8 bytes; ``bytes.split`` cuts at exactly the characters of ``WORD``."""
     return text.encode("utf-8", "surrogatepass").split() if text else []
