@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.llm.tables import WORD
+from tally.llm.tables import WORD, unused
 from tally.session import materialize
 
 
@@ -93,23 +93,25 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: fl
     placed = materialize(
         sized.join(offsets, by_range)
         .withColumn("reached", F.col("offset") + F.sum("size").over(running))
-        .withColumn("again", F.col("reached") <= F.col("part")), "mix-placed")
+        .withColumn("again", (F.col("reached") <= F.col("part")) & (F.col("size") > 0)), "mix-placed")
 
     rest = placed.groupBy(*by_source).agg(
         (F.first("part") - F.coalesce(F.max(F.when(F.col("again"), F.col("reached"))), F.lit(0))).alias("rest"))
     miss = F.abs(F.col("rest") - F.col("size"))
-    closest = (placed.where(~F.col("again") & (F.col("size") < 2 * F.col("part"))).join(rest, by_source).where(miss < F.col("rest"))
-               .groupBy(*by_source).agg(F.min(F.struct(miss.alias("miss"), "place", "doc_id", "row")).alias("best"))
-               .select(*by_source, F.col("best.row").alias("filler")))
-    copies = F.col("whole") + (F.col("again") | F.coalesce(F.col("row") == F.col("filler"), F.lit(False))).cast("long")
-    return (placed.join(closest, by_source, "left").withColumn("copies", copies)
+    # The first document of each size stands for all of that size, so no source's rows meet in one task.
+    closest = (placed.where(~F.col("again") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("part")))
+               .groupBy(*by_source, "size").agg(F.min(F.struct("place", "doc_id", "row")).alias("first")).join(rest, by_source)
+               .where(miss < F.col("rest")).groupBy(*by_source)
+               .agg(F.min(F.struct(miss.alias("miss"), "first")).alias("best")).select(F.col("best.first.row").alias("row"), F.lit(1).alias("fills")))
+    copies = F.col("whole") + (F.col("again") | F.col("fills").isNotNull()).cast("long")
+    return (placed.join(closest, "row", "left").withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, all columns kept. Rows with the same doc_id are
-    taken equally often."""
-    copies = (mix(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
-              .where(F.col("_copies") > 0))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    taken equally often. Documents without words are taken as often as their source repeats in full."""
+    key, times, copy = unused(docs, "_id"), unused(docs, "_copies"), unused(docs, "_copy")
+    copies = mix(docs, **options).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").cast("int").alias(times)).where(F.col(times) > 0)
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col(key)))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))
