@@ -18,7 +18,7 @@ def _neighbourhoods(rows: DataFrame, quota: int) -> DataFrame:
     split into hubs that do fit, as its rows must be parted anyway."""
     members = rows.select("row", F.explode(F.array_distinct("links")).alias("key")).where(F.col("key").isNotNull())
     sizes = members.groupBy("key").count().where("count > 1")
-    pieces = F.ceil(F.col("count") / max(1.0, 0.8 * quota))
+    pieces = F.ceil(F.col("count") / quota)
     return members.join(sizes, "key").select(
         "row", F.xxhash64("key", F.pmod(F.xxhash64("row", F.lit(5)), pieces)).alias("hub"))
 
@@ -31,10 +31,9 @@ def _settle(wishes: DataFrame, rows: int, shards: int) -> DataFrame:
     Rows beyond a shard's quota fill the free places of the others in turn.
     """
     quota = [rows // shards + (s < rows % shards) for s in range(shards)]
-    cell = ["want", "single", "bucket", "part"]
+    cell = ["want", "single", "bucket"]
     wishes = (wishes.withColumn("single", F.col("hub").isNull())
-              .withColumn("bucket", F.pmod(F.coalesce("hub", F.xxhash64("row")), F.lit(64)))
-              .withColumn("part", F.pmod(F.xxhash64("row", F.lit(9)), F.lit(8))))
+              .withColumn("bucket", F.pmod(F.coalesce("hub", F.xxhash64("row")), F.lit(512))))
     cells = materialize(wishes.groupBy(*cell).count(), "shard-cells")
     held = {r.want: r.n for r in cells.groupBy("want").agg(F.sum("count").alias("n")).collect()}  # one row per shard
     before = Window.partitionBy("want").orderBy(*cell[1:]).rowsBetween(Window.unboundedPreceding, -1)
@@ -63,7 +62,7 @@ def _settle(wishes: DataFrame, rows: int, shards: int) -> DataFrame:
 
 
 def shard(docs: DataFrame, links: Column, shards: int = 40, rounds: int = 4) -> DataFrame:
-    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to ``docs``.
+    """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard) to ``docs``; columns of these names are replaced.
 
     ``links`` gives each row an array of link keys (longs); rows sharing a key
     are neighbours. NULL or empty arrays and NULL keys link nothing. Propagation
@@ -74,7 +73,7 @@ def shard(docs: DataFrame, links: Column, shards: int = 40, rounds: int = 4) ->
     Spark's driver, nothing else.
     """
     stored = materialize(docs.select(F.monotonically_increasing_id().alias("row"), links.alias("links"),
-                                     F.struct(*docs.columns).alias("kept")), "shard-rows")
+                                     F.struct(*(c for c in docs.columns if c.lower() not in ("shard", "slot"))).alias("kept")), "shard-rows")
     rows = stored.count()
     members = materialize(_neighbourhoods(stored, max(1, rows // shards)), "shard-links")
     # A row's main neighbourhood keeps it next to its neighbours in the order of admission.
