@@ -175,7 +175,7 @@ def nearest(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: s
     one leaf per ``leaf_rows`` vectors up to ``most_leaves``; calibration compares ``calibration_rows`` queries with all
     vectors. Both bounds hold for any input. Leaves are searched in blocks of ``block_rows`` vectors and queries.
 
-    Unusable vectors (see ``proper_vectors``) take no part; vectors must have one length. A repeated key counts once
+    Unusable vectors (see ``proper_vectors``) take no part; vectors of different lengths raise an error. A repeated key counts once
     per neighbour list, with its best vector. Other columns are ignored; no vectors or no queries give no rows.
     """
     spark = table.sparkSession
@@ -183,6 +183,9 @@ def nearest(table: DataFrame, queries: DataFrame, key: str = "vec_id", vector: s
     vectors = materialize(distinct_vectors(proper_vectors(table, key, vector), k + 1), "vectors")
     asking = materialize(proper_vectors(queries, key, vector), "queries")
     asked = distinct_vectors(asking, 1).select("place", "vector")  # equal queries are searched once
+    shortest, longest = vectors.select(F.size("vector").alias("n")).union(asking.select(F.size("vector"))).agg(F.min("n"), F.max("n")).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have between {shortest} and {longest} components; nearness needs equal lengths")
     rows = vectors.count()
     tested = asked.orderBy("place").limit(calibration_rows).toPandas()
     if not rows or not len(tested):
