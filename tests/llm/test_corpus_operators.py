@@ -82,6 +82,31 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_empty_documents_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, "" if i < 5 else "a b c", "s" if i % 2 else "t", 0) for i in range(40)], DOCS)
+    clashing = docs.withColumns({"_copies": F.lit(7), "_ID": F.lit(8), "_copy": F.lit(9)})
+    got = mixing.mixed_documents(clashing)
+    assert got.columns == clashing.columns and {(r._copies, r._ID, r._copy) for r in got.collect()} == {(7, 8, 9)}
+    assert max(r["count"] for r in got.groupBy("doc_id").count().collect()) <= 2
+
+
+@pytest.mark.parametrize("groups,size,shards", [(40, 90, 40), (2000, 2, 40)])
+def test_groups_that_fit_stay_whole(spark, groups, size, shards):
+    # The first case leaves room for ten single rows in each shard.
+    docs = spark.range(groups * size + (400 if size > 2 else 0)).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < groups * size, F.col("id") % groups).alias("same"), F.lit("old").alias("Shard"))
+    got = sharding.shard(docs, F.array("same"), shards)
+    assert got.columns == ["doc_id", "same", "shard", "slot"]
+    split = got.where("same IS NOT NULL").groupBy("same").agg(F.count_distinct("shard").alias("n")).where("n > 1").count()
+    assert split == 0
+
+
+def test_vectors_of_different_lengths_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<float>")
+    with pytest.raises(ValueError, match="equal lengths"):
+        vector_tree.nearest(table, table)
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i}", "s", 0) for i in range(700)] + [(i, f"copy {i % 60}", None, 0) for i in range(700, 880)] \
         + [(i, "large group", None, 0) for i in range(880, 1000)] + [(None, None, None, 0)] * 3
