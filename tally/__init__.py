@@ -3,7 +3,7 @@
 Layout:
 
 * ``tally.sources``   declared table schemas, readers and writers (Parquet, CSV,
-  JSON, partitioned tables, versioned merge tables, external connectors).
+  JSON, partitioned tables, external connectors).
 * ``tally.functions`` column expressions shared by the operators (revenue,
   UTC calendar days, threshold bands, percent change).
 * ``tally.operators`` ``DataFrame -> DataFrame`` transforms: commerce reports,

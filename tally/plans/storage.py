@@ -4,6 +4,7 @@ session's shared checkpoint folder and returns what it reads back."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from tally.operators.merge import current_profiles, current_run_states
 from tally.operators.metrics import hourly_rollup
 from tally.operators.scrapes import parse_scrapes, with_day
 from tally.session import materialize, run_folder
-from tally.sources import versioned
 from tally.sources.files import overwrite_partitions, read_json_lines, write_json_lines, write_parquet
 from tally.sources.tables import SCHEMAS, read_table
 
@@ -91,16 +91,23 @@ def scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
     return table.drop("day")
 
 
+def merge_changes(changes: DataFrame, fold: Callable[[DataFrame], DataFrame], path: str, current: DataFrame | None = None) -> DataFrame:
+    """Fold ``changes``, and the ``current`` table if there is one, into one row per key; write it to ``path`` and return it.
+
+    ``path`` must be another folder than that of ``current``, so a merge that breaks off leaves the current table whole."""
+    merged = fold(changes if current is None else current.unionByName(changes))
+    write_parquet(merged, path)
+    return changes.sparkSession.read.schema(merged.schema).parquet(path)
+
+
 def customer_profile_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert all change records into a fresh current-profile table."""
-    return versioned.upsert(spark, run_folder(spark, "current_profiles"),
-                            read_table(spark, root, "customer_profiles"), current_profiles)
+    """Fold all change records into one current profile per customer."""
+    return merge_changes(read_table(spark, root, "customer_profiles"), current_profiles, run_folder(spark, "current_profiles"))
 
 
 def run_history_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Fold all scheduler snapshots into a fresh run-state table."""
-    return versioned.upsert(spark, run_folder(spark, "run_states"), read_table(spark, root, "runs"),
-                            current_run_states)
+    """Fold all scheduler snapshots into one current state per run."""
+    return merge_changes(read_table(spark, root, "runs"), current_run_states, run_folder(spark, "run_states"))
 
 
 def load_clean_transactions(spark: SparkSession, data_root: str, path: str) -> DataFrame:

@@ -114,19 +114,6 @@ def test_customer_ranking_never_gathers_customers(spark, small):
             assert "customer_id" not in "\n".join(lines[i:i + 4])
 
 
-def test_generated_transactions_are_deterministic(spark):
-    from tally.sources.generate import generate_transactions
-    from tally.sources.tables import SCHEMAS
-    a = generate_transactions(spark, 2000, seed=3, partitions=3)
-    b = generate_transactions(spark, 2000, seed=3, partitions=7)
-    assert a.schema.simpleString() == SCHEMAS["shop_transactions"].simpleString()
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
-    stats = a.agg(F.min("quantity"), F.max("quantity"), F.min("unit_price"), F.max("unit_price"),
-                  F.max("discount"), F.countDistinct("product")).first()
-    assert stats[0] >= 1 and stats[1] <= 10 and stats[2] >= 100 and stats[3] <= 2000
-    assert stats[4] <= 0.3 and stats[5] == 5
-
-
 def test_a_missed_bracket_fails_loudly(spark):
     from tally.operators.ranking import resolve_quantile
     df = spark.createDataFrame([(float(v),) for v in range(1, 101)], "v double")

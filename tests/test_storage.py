@@ -9,7 +9,6 @@ from helpers import check_against_sql
 
 from tally.operators.merge import current_profiles, current_run_states
 from tally.plans import runs, storage
-from tally.sources import versioned
 from tally.sources.tables import read_table
 
 CASES = [
@@ -68,23 +67,13 @@ def test_partition_rewrite_leaves_other_days(spark, medium, tmp_path):
     assert rewritten.where(F.col("metric") != "up").count() == 0
 
 
-def test_incremental_upserts_equal_one_merge(spark, odd, tmp_path):
-    profiles = read_table(spark, odd, "customer_profiles")
-    newer, older = profiles.randomSplit([0.5, 0.5], seed=3)
-    path = str(tmp_path / "profiles")
-    versioned.upsert(spark, path, newer, current_profiles)
-    second = versioned.upsert(spark, path, older, current_profiles)
-    assert versioned.versions(spark, path) == [1, 2]
-    check_against_sql(second, odd, storage.CUSTOMER_PROFILE_MERGE_SQL, "two batches")
-
-
-def test_incremental_run_snapshots(spark, odd, tmp_path):
-    snaps = read_table(spark, odd, "runs")
-    parts = snaps.randomSplit([0.3, 0.3, 0.4], seed=11)
-    path = str(tmp_path / "runs")
-    for part in parts:
-        last = versioned.upsert(spark, path, part, current_run_states)
-    check_against_sql(last, odd, runs.RUN_HISTORY_MERGE_SQL, "three batches")
+def test_incremental_merges_equal_one(spark, odd, tmp_path):
+    for table, fold, sql in (("customer_profiles", current_profiles, storage.CUSTOMER_PROFILE_MERGE_SQL),
+                             ("runs", current_run_states, runs.RUN_HISTORY_MERGE_SQL)):
+        current = None
+        for i, part in enumerate(read_table(spark, odd, table).randomSplit([0.3, 0.3, 0.4], seed=11)):
+            current = storage.merge_changes(part, fold, str(tmp_path / f"{table}-{i}"), current)
+        check_against_sql(current, odd, sql, table)
 
 
 def test_scrape_rerun_replaces_only_its_days(spark, small, tmp_path):
@@ -111,14 +100,3 @@ def test_parser_edge_lines(spark):
     assert got[("i", "b")][1] == float("inf") and got[("i", "c")][1] != got[("i", "c")][1]
     assert got[("i", "d")] == ({"k": "v"}, -2.0) and got[("i", "f")] == ({"k": "v"}, 12.0)
     assert ("i", "e") not in got
-
-
-def test_upsert_skips_an_interrupted_version(spark, odd, tmp_path):
-    path = str(tmp_path / "profiles")
-    profiles = read_table(spark, odd, "customer_profiles")
-    versioned.upsert(spark, path, profiles, current_profiles)
-    os.makedirs(versioned.version_path(path, 2))  # an interrupted write: no _SUCCESS marker
-    assert versioned.versions(spark, path) == [1]
-    again = versioned.upsert(spark, path, profiles, current_profiles)
-    assert versioned.versions(spark, path) == [1, 3]
-    check_against_sql(again, odd, storage.CUSTOMER_PROFILE_MERGE_SQL, "after interruption")
