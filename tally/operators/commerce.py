@@ -357,3 +357,20 @@ def bought_together(tx: DataFrame, catalog: DataFrame) -> DataFrame:
     lift = F.col("customers_both") * F.col("buyers") / (F.col("customers_a").cast("double") * F.col("customers_b"))
     return (counts.where("product_a < product_b").join(a, "product_a").join(b, "product_b")
             .select("product_a", "product_b", "customers_a", "customers_b", "customers_both", lift.alias("lift")))
+
+
+def purchase_rhythm(tx: DataFrame, profiles: DataFrame, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer: UTC days with a purchase, the gaps between them and the days since the last, with email and segment.
+
+    Repeats don't matter, and sales without a customer or date are left out. If ``tx`` is stored by customer
+    (``sources.files.write_grouped``), its rows aren't shuffled. A window holds at most a customer's days.
+    """
+    days = (tx.where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
+            .select("customer_id", utc_date("transaction_date").alias("day")).distinct())
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("customer_id").orderBy("day")))
+    rhythm = days.withColumn("gap", gap).groupBy("customer_id").agg(
+        F.count("*").alias("purchase_days"), F.min("day").alias("first_purchase"), F.max("day").alias("last_purchase"),
+        F.avg("gap").alias("mean_gap_days"), F.max("gap").alias("longest_gap_days"))
+    return rhythm.join(current_profiles(profiles), "customer_id", "left").select(
+        "customer_id", "email", "segment", "purchase_days", "first_purchase", "last_purchase", "mean_gap_days", "longest_gap_days",
+        F.datediff(utc_date(as_of_instant(as_of)), "last_purchase").alias("days_since_last"))

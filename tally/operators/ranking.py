@@ -26,7 +26,8 @@ from tally.operators.relational import join_on_keys
 from tally.session import materialize
 
 
-def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True, buckets: int = 200) -> DataFrame:
+def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool = True, buckets: int = 200,
+                within: Sequence[str] = ()) -> DataFrame:
     """Append ``out`` = 1 + number of rows whose ``value`` is strictly better
     (larger when ``descending``). Equal values share a rank, ranks leave gaps, and
     NULL values rank after all others (like ``rank()`` with NULLS LAST).
@@ -36,27 +37,32 @@ def global_rank(df: DataFrame, value: str, out: str = "rank", descending: bool =
     being recomputed from their sources. The distinct values are ordered in
     ``buckets`` tasks; raise it with their number, so that one bucket's share
     fits a task.
+
+    ``within`` ranks each group of these columns by itself. They must not be
+    NULL and have few values, such as months: every group has its own buckets.
     """
+    within = list(within)
     key = F.col(value) if descending else -F.col(value)
     keyed = materialize(df.withColumn("_v", key.cast("double")), "rank-input")
-    counts = materialize(keyed.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")), "rank-values")
+    counts = materialize(keyed.groupBy(*within, "_v").agg(F.count(F.lit(1)).alias("_c")), "rank-values")
     known = counts.where(F.col("_v").isNotNull())
     # Bucket boundaries over the distinct values: a small, bounded list. Zero is always one, as there must be one.
     cuts = known.approxQuantile("_v", [i / buckets for i in range(1, buckets)], 1.0 / (10 * buckets))
     splits = sorted({float("-inf"), 0.0, float("inf"), *(c for c in cuts if c == c)})
     # NaN, the largest double in Spark's ordering, goes to an extra top bucket.
     bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(known)
-    in_bucket = Window.partitionBy("_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    in_bucket = Window.partitionBy(*within, "_b").orderBy(F.desc("_v")).rowsBetween(Window.unboundedPreceding, 0)
     ranked = bucketed.withColumn("_above_in_bucket", F.sum("_c").over(in_bucket) - F.col("_c"))
-    per_bucket = bucketed.groupBy("_b").agg(F.sum("_c").alias("_bc"))
+    per_bucket = bucketed.groupBy(*within, "_b").agg(F.sum("_c").alias("_bc"))
     # One row per bucket: one partition is fine for the running total over buckets.
-    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_off"))
-    value_rank = (ranked.join(F.broadcast(offsets), "_b")
-                  .select("_v", (F.col("_off") + F.col("_above_in_bucket") + 1).cast("int").alias("_vrank")))
-    total_known = known.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_known"))
-    joined = keyed.join(value_rank, "_v", "left").crossJoin(F.broadcast(total_known))
-    return joined.withColumn(out, F.coalesce(F.col("_vrank"), (F.col("_known") + 1).cast("int"))) \
+    higher = Window.partitionBy(*within).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*within, "_b", F.coalesce(F.sum("_bc").over(higher), F.lit(0)).alias("_off"))
+    value_rank = (ranked.join(F.broadcast(offsets), [*within, "_b"])
+                  .select(*within, "_v", (F.col("_off") + F.col("_above_in_bucket") + 1).cast("int").alias("_vrank")))
+    total_known = F.broadcast(known.groupBy(*within).agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("_known")))
+    joined = keyed.join(value_rank, [*within, "_v"], "left")
+    joined = joined.join(total_known, within, "left") if within else joined.crossJoin(total_known)
+    return joined.withColumn(out, F.coalesce("_vrank", (F.coalesce("_known", F.lit(0)) + 1).cast("int"))) \
                  .drop("_v", "_vrank", "_known")
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tally.functions.exprs import as_utc_instant, utc_date
 from tally.operators.merge import current_run_states
-from tally.operators.metrics import DEFAULT_GRID, Grid
+from tally.operators.metrics import DEFAULT_GRID, Grid, one_per_instant
 
+HEAP_USAGE, SYSTEM_LOAD = "metrics_jvm_heap_usage_Value", "metrics_jvm_system_LoadAverage_Value"
 DEFAULT_AT = dt.datetime(2024, 6, 9, 23, 30, tzinfo=dt.timezone.utc)
 
 
@@ -124,3 +125,32 @@ def load_history(runs: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     return (points.select("k", total("pending"), total("running"), total("active")).crossJoin(F.broadcast(known))
             .select(grid.time_of(F.col("k")).alias("ts"), "pending", "running", F.col("active").alias("active_workers"),
                     (F.col("known") - F.col("active")).alias("idle_workers")))
+
+
+def cluster_load(runs: DataFrame, samples: DataFrame, bucket: int = 60) -> DataFrame:
+    """Heap usage, load and failed scrapes of the whole cluster while each finished run ran, start and end included.
+
+    Takes raw snapshots and samples. Buckets of ``bucket`` seconds that lie inside a run count as one row each; single
+    samples are looked up only in the buckets where the run starts and ends. NaN values don't count, and of several values
+    of a series at one instant only the largest does. Runs without samples keep their row.
+    """
+    width = bucket * 1_000_000
+    known = one_per_instant(samples.where(F.col("metric").isin("up", HEAP_USAGE, SYSTEM_LOAD) & ~F.isnan("value")))
+    of = lambda metric: F.when(F.col("metric") == metric, F.col("value"))
+    instants = known.groupBy(F.unix_micros("ts").alias("us")).agg(
+        F.sum(of(HEAP_USAGE)).alias("heap"), F.count(of(HEAP_USAGE)).alias("heaps"), F.max(of(HEAP_USAGE)).alias("heap_peak"),
+        F.max(of(SYSTEM_LOAD)).alias("load_peak"), F.count_if(of("up") == 0).alias("failed")).withColumn("bucket", F.floor(F.col("us") / width))
+    combined = [F.sum("heap").alias("heap"), F.sum("heaps").alias("heaps"), F.max("heap_peak").alias("heap_peak"),
+                F.max("load_peak").alias("load_peak"), F.sum("failed").alias("failed")]
+
+    finished = current_run_states(runs, ties=("queued_at", "flow")).where("started_at IS NOT NULL AND ended_at IS NOT NULL")
+    span = finished.select("run_id", F.unix_micros("started_at").alias("start"), F.unix_micros("ended_at").alias("end")).where("start <= end")
+    covered = span.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("start") / width), F.floor(F.col("end") / width))))
+    inside = (F.col("bucket") * width >= F.col("start")) & ((F.col("bucket") + 1) * width <= F.col("end"))
+    whole = covered.where(inside).join(instants.groupBy("bucket").agg(*combined), "bucket")
+    edges = covered.where(~inside).join(instants, "bucket").where(F.col("us").between(F.col("start"), F.col("end"))).drop("us")
+    load = whole.unionByName(edges).groupBy("run_id").agg(*combined)
+    return finished.join(load, "run_id", "left").select(
+        "run_id", "flow", "succeeded", seconds_between("ended_at", "started_at").alias("duration_s"),
+        F.try_divide("heap", "heaps").alias("mean_heap_usage"), F.col("heap_peak").alias("peak_heap_usage"),
+        F.col("load_peak").alias("peak_load"), F.coalesce("failed", F.lit(0)).alias("failed_scrapes"))

@@ -17,6 +17,11 @@ def run_load_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.load_history(read_table(spark, root, "runs"))
 
 
+def run_cluster_load(spark: SparkSession, root: str) -> DataFrame:
+    """Every finished run beside the cluster's condition, to tell strained machines from faulty jobs."""
+    return ops.cluster_load(read_table(spark, root, "runs"), read_table(spark, root, "samples"))
+
+
 def run_success_rate(spark: SparkSession, root: str) -> DataFrame:
     return ops.success_rate(_states(spark, root))
 
@@ -129,3 +134,18 @@ load AS (
     count(DISTINCT worker) FILTER (WHERE started_at <= p.ts AND (ended_at IS NULL OR ended_at > p.ts)) AS active_workers
   FROM points p LEFT JOIN states ON queued_at <= p.ts OR started_at <= p.ts GROUP BY p.ts)
 SELECT *, (SELECT count(DISTINCT worker) FROM states) - active_workers AS idle_workers FROM load"""
+
+RUN_CLUSTER_LOAD_SQL = f"""
+WITH states AS (
+  SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY
+    (worker IS NOT NULL)::INT + (started_at IS NOT NULL)::INT + (ended_at IS NOT NULL)::INT + (succeeded IS NOT NULL)::INT DESC,
+    ended_at DESC NULLS LAST, started_at DESC NULLS LAST, succeeded DESC NULLS LAST, queued_at DESC, flow DESC) = 1),
+readings AS (SELECT metric, job, instance, ts, max(value) AS value FROM samples WHERE NOT isnan(value) GROUP BY ALL)
+SELECT run_id, flow, succeeded, {SECONDS.format(a='ended_at', b='started_at')} AS duration_s,
+  avg(value) FILTER (metric = 'metrics_jvm_heap_usage_Value') AS mean_heap_usage,
+  max(value) FILTER (metric = 'metrics_jvm_heap_usage_Value') AS peak_heap_usage,
+  max(value) FILTER (metric = 'metrics_jvm_system_LoadAverage_Value') AS peak_load,
+  count(*) FILTER (metric = 'up' AND value = 0) AS failed_scrapes
+FROM states LEFT JOIN readings ON ts BETWEEN started_at AND ended_at
+WHERE started_at IS NOT NULL AND ended_at IS NOT NULL
+GROUP BY run_id, flow, succeeded, started_at, ended_at"""

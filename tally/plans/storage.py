@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally.operators.cleaning import judge_transactions, one_row_per_sale
-from tally.operators.commerce import segment_sales
+from tally.operators.commerce import purchase_rhythm, segment_sales
 from tally.operators.merge import current_profiles, current_run_states
 from tally.operators.metrics import hourly_rollup
 from tally.operators.scrapes import parse_scrapes, with_day
 from tally.session import materialize, run_folder
-from tally.sources.files import overwrite_partitions, read_json_lines, write_json_lines, write_parquet
+from tally.sources.files import overwrite_partitions, read_json_lines, write_grouped, write_json_lines, write_parquet
 from tally.sources.tables import SCHEMAS, read_table
 
 PARSED_SAMPLE_SCHEMA = T.StructType([
@@ -45,6 +45,14 @@ def transactions_load(spark: SparkSession, root: str) -> DataFrame:
     return load_transactions(spark, root, run_folder(spark, "transactions_load"))
 
 
+def customer_purchase_rhythm(spark: SparkSession, root: str, buckets: int = 32) -> DataFrame:
+    """Store all transactions by customer, for jobs per customer, and report from them how regularly each one buys."""
+    path = run_folder(spark, "transactions_by_customer")
+    table = path.rpartition("/")[2].replace("-", "_")
+    by_customer = write_grouped(read_table(spark, root, "shop_transactions"), table, path, "customer_id", buckets)
+    return purchase_rhythm(by_customer, read_table(spark, root, "customer_profiles"))
+
+
 def samples_parquet_snapshot(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "samples_snapshot")
     write_parquet(read_table(spark, root, "samples"), path)
@@ -176,6 +184,18 @@ SELECT * EXCLUDE (rn) FROM (
     region DESC NULLS LAST) AS rn
   FROM customer_profiles) WHERE rn = 1"""
 
+CUSTOMER_PURCHASE_RHYTHM_SQL = f"""
+WITH days AS (
+  SELECT DISTINCT customer_id, transaction_date::DATE AS day FROM shop_transactions
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM days),
+rhythm AS (
+  SELECT customer_id, count(*) AS purchase_days, min(day) AS first_purchase, max(day) AS last_purchase,
+    avg(gap) AS mean_gap_days, max(gap)::INT AS longest_gap_days
+  FROM gaps GROUP BY customer_id)
+SELECT customer_id, email, segment, purchase_days, first_purchase, last_purchase, mean_gap_days, longest_gap_days,
+  (DATE '2025-01-01' - last_purchase)::INT AS days_since_last
+FROM rhythm LEFT JOIN ({CUSTOMER_PROFILE_MERGE_SQL}) USING (customer_id)"""
 
 SCRAPE_INGEST_SQL = r"""
 WITH lines AS (

@@ -79,6 +79,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt:
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
+def write_grouped(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` to ``path`` as the catalog table ``table``, its rows dealt to ``buckets`` groups of files by ``key``.
+
+    Aggregations, windows and joins by ``key`` then run where the rows are, without a shuffle. One task reads a group, in
+    a stream, so choose ``buckets`` by the size of the table. Large groups are written by several tasks.
+    """
+    (df.hint("rebalance", buckets, F.col(key)).write.bucketBy(buckets, key).option("path", path).format("parquet").saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def write_reports(reports: Mapping[str, DataFrame], root: str, fmt: str = "csv") -> dict[str, str]:
     """Write each named report to ``root/<name>``, replacing earlier output."""
     paths = {}

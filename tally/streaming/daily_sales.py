@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from tally.functions.exprs import utc_date
 from tally.operators.commerce import enrich
-from tally.session import pin_utc
 from tally.sources.files import overwrite_partitions
-from tally.sources.tables import SCHEMAS
-from tally.streaming.metrics_stream import stream_source
+from tally.streaming.intake import Batch, read_or_create, take_in
 
 KEYS = ["day", "region", "channel"]
-_SUMS = "transactions long, units long, revenue double, profit double"
-_TAKEN_IN = f"region string, channel string, customer_id string, {_SUMS}, day date, batch long"
 TABLE = "region string, channel string, transactions long, customers long, units long, revenue double, profit double, day date"
 
 
@@ -32,26 +28,15 @@ def refresh_daily_sales(spark: SparkSession, source: str, table: str, max_files_
     """Take in the transaction files under ``source`` that are new since the last call and return the daily table.
 
     ``<table>/days`` holds one row per UTC day, region and channel. Sales without a date are left out and repeats count.
-    Beside it are the sums taken in by each batch and the progress. A run that was stopped is finished by the next one:
-    it repeats the open batch under its old number, which replaces what was left of it, so nothing is lost or counted
-    twice. Runs must not overlap.
     """
-    pin_utc(spark)
-    taken_in, days = f"{table}/taken-in", f"{table}/days"
-
-    def add(batch: DataFrame, number: int) -> None:
-        overwrite_partitions(_sums_per_customer(batch).withColumn("batch", F.lit(number).cast("long")), taken_in, ["day", "batch"])
-        stored = spark.read.schema(_TAKEN_IN).parquet(taken_in)
-        touched = [r.day for r in stored.where(F.col("batch") == number).select("day").distinct().collect()]  # calendar days
-        if touched:
-            fresh = stored.where(F.col("day").isin(touched)).groupBy(*KEYS).agg(
+    days = f"{table}/days"
+
+    def refresh(batch: Batch) -> None:
+        if touched := batch.touched():
+            fresh = batch.summaries.where(F.col("day").isin(touched)).groupBy(*KEYS).agg(
                 F.sum("transactions").alias("transactions"), F.count_distinct("customer_id").alias("customers"),
                 F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
             overwrite_partitions(fresh, days, ["day"])
 
-    query = (stream_source(spark, source, SCHEMAS["shop_transactions"], max_files_per_trigger).writeStream.foreachBatch(add)
-             .option("checkpointLocation", f"{table}/progress").trigger(availableNow=True).start())
-    query.awaitTermination()
-    # A source without files leaves no table yet.
-    spark.createDataFrame([], TABLE).write.mode("append").partitionBy("day").parquet(days)
-    return spark.read.schema(TABLE).parquet(days).select(*KEYS, "transactions", "customers", "units", "revenue", "profit")
+    take_in(spark, source, table, "day", _sums_per_customer, refresh, max_files_per_trigger)
+    return read_or_create(spark, days, TABLE, "day").select(*KEYS, "transactions", "customers", "units", "revenue", "profit")

@@ -39,7 +39,7 @@ def test_late_sales_and_a_stopped_run(spark, odd, tmp_path, monkeypatch):
 
     def stop_at_second(frame, path, by):
         calls.append(path)
-        if len(calls) == 2:
+        if len(calls) == 1:
             raise OSError("stopped")
         write(frame, path, by)
 

@@ -37,3 +37,9 @@ def test_fold_is_order_and_batch_independent(spark, small):
     first, second = runs.randomSplit([0.5, 0.5], seed=7)
     batched = current_run_states(current_run_states(second).unionByName(current_run_states(first)))
     assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, batched.collect()), key=repr)
+
+
+@pytest.mark.parametrize("name", ["small", "medium", "odd"])
+def test_cluster_load(spark, name, request):
+    root = request.getfixturevalue(name)
+    assert check_against_sql(jobs.run_cluster_load(spark, root), root, jobs.RUN_CLUSTER_LOAD_SQL) > 0
