@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.exprs import as_utc_instant, pct_change, rank_tiers, revenue, utc_date, utc_month
 from tally.operators.merge import current_profiles
-from tally.operators.ranking import global_rank, quantile_sketch, resolve_quantile
+from tally.operators.ranking import global_rank, quantile_bracket, quantile_sketch, resolve_quantile
 from tally.operators.relational import join_on_keys
 from tally.operators.sequence import next_later_time
 from tally.session import materialize
@@ -29,7 +29,7 @@ PRODUCT_TIER_REST = "Average Performer"
 CUSTOMER_TIERS = ((100, "VIP"), (300, "Premium"), (600, "Standard"))
 CUSTOMER_TIER_REST = "Basic"
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
-# The anomaly percentile runs over the whole table, so its sketch bracket is
+# The anomaly percentile is one for the whole table, so its sketch bracket is
 # narrowed into this many value ranges before values are ordered.
 QUANTILE_REFINE = 1024
 
@@ -132,32 +132,28 @@ def channel_effectiveness(tx: DataFrame) -> DataFrame:
                         * F.lit(100.0)))
 
 
-def anomaly_stats(e: DataFrame, p: float = 0.95) -> DataFrame:
-    """One row: mean, sample deviation and exact p-quantile of non-NULL revenue; all NULL without any."""
-    moments = materialize(e.agg(F.avg("revenue").alias("mean_revenue"), F.stddev_samp("revenue").alias("stddev_revenue"),
-                                *quantile_sketch("revenue", p)), "revenue-moments")
-    pq = resolve_quantile(e, moments, [], "revenue", p, out="p_revenue", refine=QUANTILE_REFINE)
-    return moments.select("mean_revenue", "stddev_revenue").crossJoin(pq)
-
+def transaction_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
+    """Rows whose revenue is above the exact p-quantile (is_high_value) or above mean + sigmas x sample deviation
+    (is_outlier), with the signed z-score. None without revenues.
 
-def flag_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
-    """Every row with revenue, is_high_value (revenue above the exact
-    p-quantile), is_outlier (above mean + sigmas x sample deviation) and the
-    signed z-score. Statistics are table-wide and joined as one broadcast row."""
+    The first pass gives the moments and a sketch of the quantile, the second writes the rows that can be anomalous:
+    about 1 - p of all, or at most 1 / (1 + sigmas^2) where the deviation sets the lower limit. The exact quantile is
+    found among those.
+    """
     e = enrich(tx).select(*TX_COLUMNS, "revenue")
-    stats = anomaly_stats(e, p)
-    return e.crossJoin(F.broadcast(stats)).select(
+    moments = materialize(e.agg(F.avg("revenue").alias("mean_revenue"), F.stddev_samp("revenue").alias("stddev_revenue"),
+                                *quantile_sketch("revenue", p)), "revenue-moments")
+    limit = F.col("mean_revenue") + F.lit(sigmas) * F.col("stddev_revenue")
+    lowest = moments.select(F.least(quantile_bracket(p)[0], limit).alias("_lowest"))
+    top = materialize(e.crossJoin(F.broadcast(lowest)).where(F.col("revenue") >= F.col("_lowest")).drop("_lowest"), "top-revenues")
+    sketch = moments.crossJoin(top.agg(F.count("revenue").alias("_kept"))).withColumn("_left_out", F.col("_qn") - F.col("_kept"))
+    quantile = resolve_quantile(top, sketch, [], "revenue", p, out="p_revenue", refine=QUANTILE_REFINE, left_out="_left_out")
+    stats = moments.select("mean_revenue", "stddev_revenue", limit.alias("_limit")).crossJoin(quantile)
+    flagged = top.crossJoin(F.broadcast(stats)).select(
         *TX_COLUMNS, "revenue",
         F.coalesce(F.col("revenue") > F.col("p_revenue"), F.lit(False)).alias("is_high_value"),
-        F.coalesce(F.col("revenue") > F.col("mean_revenue") + F.lit(sigmas) * F.col("stddev_revenue"),
-                   F.lit(False)).alias("is_outlier"),
+        F.coalesce(F.col("revenue") > F.col("_limit"), F.lit(False)).alias("is_outlier"),
         F.try_divide(F.col("revenue") - F.col("mean_revenue"), F.col("stddev_revenue")).alias("anomaly_score"))
-
-
-def transaction_anomalies(tx: DataFrame, p: float = 0.95, sigmas: float = 2.0) -> DataFrame:
-    """Rows whose revenue is above the p-quantile (is_high_value) or above
-    mean + sigmas x deviation (is_outlier), with the signed z-score."""
-    flagged = flag_anomalies(tx, p, sigmas)
     return flagged.where(F.col("is_high_value") | F.col("is_outlier"))
 
 
@@ -287,20 +283,15 @@ def anomalies_by_customer_tier(tx: DataFrame, p: float = 0.95, sigmas: float = 2
                                rest: str = CUSTOMER_TIER_REST) -> DataFrame:
     """Anomalous rows, their flags and revenue per customer tier.
 
-    One pass over the flagged rows gives each customer's total spend (for the
-    tier) and anomaly counts together, so the table is not read again for the
-    tiers and a hot customer is one row before any join.
+    Anomalies and spending are both reduced to one row per customer before they
+    are joined, so a hot customer is one row there.
     """
-    flagged = flag_anomalies(tx, p, sigmas)
-    anomalous = F.col("is_high_value") | F.col("is_outlier")
-    per = flagged.groupBy("customer_id").agg(
-        whole_sum(*amount_sums("revenue")).alias("total_spent"),
-        F.count_if(anomalous).alias("_n"),
-        F.count_if("is_high_value").alias("_hv"),
-        F.count_if("is_outlier").alias("_out"),
-        F.sum(F.when(anomalous, F.col("revenue"))).alias("_rev"))
-    ranked = global_rank(per, "total_spent", out="_tier_rank")
-    tiered = ranked.where(F.col("_n") > 0).withColumn("customer_tier", rank_tiers(F.col("_tier_rank"), tiers, rest))
+    found = transaction_anomalies(tx, p, sigmas).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("is_high_value").alias("_hv"),
+        F.count_if("is_outlier").alias("_out"), F.sum("revenue").alias("_rev"))
+    spent, others = amount_sums("revenue")
+    sums = enrich(tx).groupBy("customer_id").agg(spent.alias("_spent"), others.alias("_others"))
+    tiered = join_on_keys(found, customer_tiers(sums, tiers, rest), ["customer_id"])
     return tiered.groupBy("customer_tier").agg(
         F.sum("_n").alias("anomalies"), F.sum("_hv").alias("high_value"),
         F.sum("_out").alias("outliers"), F.sum("_rev").alias("anomaly_revenue"))

@@ -5,7 +5,7 @@ A series is (metric, job, instance). Queries are evaluated on a regular grid
 latest sample with ts in (t - lookback, t]; on equal ts the larger value wins
 (NaN counts as largest, which is Spark's ordering for doubles).
 
-Evaluation never orders a series inside one task and never crosses series
+Evaluation never orders the samples of a series inside one task and never crosses series
 with the grid. Samples are first reduced to one per (series, instant), the
 larger value; each is then expanded to the few grid points it can serve (at
 most lookback / step of them) and the winner per (series, point) is picked by
@@ -218,29 +218,37 @@ def counter_rate(samples: DataFrame, window: int = 300, grid: Grid = DEFAULT_GRI
     leading extension is capped where the counter would reach zero.
     """
     keys = list(keys)
-    # The first sample of a window only anchors it (its own increase is not
-    # counted), so nothing older than the first window is needed.
-    once = one_per_instant(samples.where(grid.relevant(F.col("ts"), window)), keys)
-    prev = previous_in_key(once, keys, "ts", "value", "_prev")
-    delta = F.when(F.col("value") >= F.col("_prev"), F.col("value") - F.col("_prev")).otherwise(F.col("value"))
-    with_delta = prev.withColumn("_d", F.when(F.col("_prev").isNotNull(), delta).otherwise(F.lit(0.0)))
+    cell = [*keys, "_k0", "_k1"]
+    # Samples that serve the same windows form a cell. Only this shuffle moves samples; later ones move cells.
     first, last = grid.points_covered(F.col("ts"), window)
-    expanded = (with_delta.withColumns({"_k0": first, "_k1": last}).where(F.col("_k0") <= F.col("_k1"))
-                .withColumn("_k", F.explode(F.sequence("_k0", "_k1"))))
-    # Instants are unique per series here, so min_by is deterministic and the
-    # aggregation keeps primitive buffers (hash-based, no sort).
-    per = expanded.groupBy(*keys, "_k").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_sum_d"), F.min("ts").alias("_first_ts"),
-        F.min_by("value", "ts").alias("_first_v"), F.min_by("_d", "ts").alias("_first_d"),
-        F.max("ts").alias("_last_ts"))
+    dealt = (samples.where(grid.relevant(F.col("ts"), window)).select(*keys, "ts", "value", first.alias("_k0"), last.alias("_k1"))
+             .where("_k0 <= _k1").repartition(*cell))
+    once = dealt.groupBy(*cell, "ts").agg(F.max("value").alias("value"))
+    before = F.lag("value").over(Window.partitionBy(*cell).orderBy("ts"))
+    cells = once.withColumn("_d", counter_increase(F.col("value"), before)).groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_inner"), F.min("ts").alias("_from"), F.max("ts").alias("_to"),
+        F.min_by("value", "ts").alias("_first"), F.max_by("value", "ts").alias("_last"))
+    # The grid bounds the cells of a series, so one task orders them. The first sample of a window only anchors it, so
+    # nothing older than the first window is needed.
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_from"))
+    linked = (cells.repartition(*keys).withColumn("_link", counter_increase(F.col("_first"), before))
+              .withColumn("_k", F.explode(F.sequence("_k0", "_k1"))))
+    per = linked.groupBy(*keys, "_k").agg(
+        F.sum("_n").alias("_n"), (F.sum(F.col("_inner") + F.col("_link")) - F.min_by("_link", "_from")).alias("_increase"),
+        F.min("_from").alias("_from"), F.min_by("_first", "_from").alias("_first"), F.max("_to").alias("_to"))
     rated = per.where(F.col("_n") >= 2).withColumn("rate", extrapolated_rate(
-        n=F.col("_n"), increase=F.col("_sum_d") - F.col("_first_d"),
-        first_s=F.unix_micros(F.col("_first_ts")) / F.lit(1e6), first_value=F.col("_first_v"),
-        last_s=F.unix_micros(F.col("_last_ts")) / F.lit(1e6),
+        n=F.col("_n"), increase=F.col("_increase"),
+        first_s=F.unix_micros(F.col("_from")) / F.lit(1e6), first_value=F.col("_first"),
+        last_s=F.unix_micros(F.col("_to")) / F.lit(1e6),
         end_s=F.unix_micros(grid.time_of(F.col("_k"))) / F.lit(1e6), window=window))
     return rated.select(*keys, grid.time_of(F.col("_k")).alias("ts"), "rate")
 
 
+def counter_increase(value: Column, before: Column) -> Column:
+    """Growth of a counter since the sample before; a drop is a reset and adds the new value, a first sample adds nothing."""
+    return F.when(before.isNull(), 0.0).when(value >= before, value - before).otherwise(value)
+
+
 def extrapolated_rate(n: Column, increase: Column, first_s: Column, first_value: Column, last_s: Column,
                       end_s: Column, window: int) -> Column:
     """Per-second rate over the window (end - window, end] from the samples'

@@ -85,9 +85,15 @@ def quantile_sketch(value: str, q: float, accuracy: int = 10_000) -> list[Column
             F.percentile_approx(v, [max(q - delta, 0.0), min(q + delta, 1.0)], accuracy).alias("_qb")]
 
 
+def quantile_bracket(q: float, accuracy: int = 10_000) -> tuple[Column, Column]:
+    """Least and greatest value that the exact quantile can have, from ``quantile_sketch`` columns."""
+    delta = 4.0 / accuracy
+    return (F.col("_qmin") if q - delta <= 0 else F.col("_qb")[0]), (F.col("_qmax") if q + delta >= 1 else F.col("_qb")[1])
+
+
 def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], value: str, q: float,
                      out: str = "quantile", accuracy: int = 10_000, refine: int = 0,
-                     broadcast_groups: int = 100_000) -> DataFrame:
+                     broadcast_groups: int = 100_000, left_out: str | None = None) -> DataFrame:
     """Exact quantile per group from the groups' ``quantile_sketch`` columns:
     the smallest non-NULL value v with at least ``q`` of the group's non-NULL
     values <= v. Groups with no value are absent; without keys, no value at
@@ -105,13 +111,14 @@ def resolve_quantile(df: DataFrame, sketch: DataFrame, keys: Sequence[str], valu
     The groups' brackets are written and counted first: up to
     ``broadcast_groups`` of them are broadcast, so the rows stay where they
     are; more are joined by key.
+
+    ``df`` may lack values below the bracket; ``left_out`` then names the
+    sketch's column with their number.
     """
     keys = list(keys)
-    delta = 4.0 / accuracy
-    stats = sketch.where(F.col("_qn") > 0).select(
-        *keys, _rank_target(q, "_qn").alias("_r"),
-        (F.col("_qmin") if q - delta <= 0 else F.col("_qb")[0]).alias("_lo"),
-        (F.col("_qmax") if q + delta >= 1 else F.col("_qb")[1]).alias("_hi"))
+    rank = _rank_target(q, "_qn") if left_out is None else _rank_target(q, "_qn") - F.col(left_out)
+    low, high = quantile_bracket(q, accuracy)
+    stats = sketch.where(F.col("_qn") > 0).select(*keys, rank.alias("_r"), low.alias("_lo"), high.alias("_hi"))
     if keys:
         stats = materialize(stats, "quantile-brackets")
         few = stats.count() <= broadcast_groups
