@@ -2,6 +2,8 @@
 full discount, NULL id and price, ties in revenue, gaps between days."""
 
 import datetime as dt
+import math
+import statistics
 
 import pytest
 
@@ -74,3 +76,16 @@ def test_one_clear_anomaly(spark):
 def test_single_revenue_gives_no_anomalies(spark):
     rows = [("only", "Phone", "East", "Store", 1, 100.0, 0.0, dt.datetime(2024, 3, 1), "c1")]
     assert c.transaction_anomalies(_tx(spark, rows)).count() == 0
+
+
+@pytest.mark.parametrize("p,sigmas", [(0.95, 2.0), (0.95, 0.5), (0.5, 3.0), (0.0, 1.0), (1.0, 1.0)])
+def test_anomalies_equal_a_plain_loop(spark, p, sigmas):
+    """Either limit may be the lower one; revenues repeat and some are missing."""
+    prices = [float(i * i % 97) for i in range(300)] + [None] * 9
+    rows = [(str(i), "Phone", "East", "Store", 1, price, 0.0, dt.datetime(2024, 3, 1), f"c{i % 7}") for i, price in enumerate(prices)]
+    known = sorted(x for x in prices if x is not None)
+    quantile = known[max(math.ceil(p * len(known)), 1) - 1]
+    limit = statistics.mean(known) + sigmas * statistics.stdev(known)
+    want = {(str(i), x > quantile, x > limit) for i, x in enumerate(prices) if x is not None and (x > quantile or x > limit)}
+    got = c.transaction_anomalies(_tx(spark, rows), p, sigmas).collect()
+    assert len(got) == len(want) and {(r.transaction_id, r.is_high_value, r.is_outlier) for r in got} == want

@@ -2,6 +2,7 @@
 series for resets, gaps, boundaries and alert holds."""
 
 import datetime as dt
+import random
 
 import pytest
 from helpers import check_against_sql
@@ -65,6 +66,32 @@ def test_counter_rate_needs_two_samples(spark):
     assert m.counter_rate(df, window=60, grid=_grid(60)).count() == 0
 
 
+def test_counter_rate_equals_a_plain_loop(spark):
+    """Made-up counter with repeats, resets and gaps; the window is no multiple of the step."""
+    rng = random.Random(5)
+    points = [(s, rng.randrange(40)) for s in rng.choices([*range(-120, 400), *range(700, 1500)], k=220)]
+    window, grid = 100, _grid(1500, step=45)
+    once = sorted({s: max(v for t, v in points if t == s) for s, _ in points}.items())
+    want = {}
+    for end in range(0, 1501, 45):
+        seen = [(s, v) for s, v in once if end - window < s <= end]
+        if len(seen) < 2:
+            continue
+        (first, value), last, gap = seen[0], seen[-1][0], (seen[-1][0] - seen[0][0]) / (len(seen) - 1)
+        growth = sum(b - a if b >= a else b for (_, a), (_, b) in zip(seen, seen[1:]))
+        start = first - (end - window) if first - (end - window) < 1.1 * gap else gap / 2
+        start = min(start, (last - first) * value / growth) if growth else start
+        stop = end - last if end - last < 1.1 * gap else gap / 2
+        want[T0 + dt.timedelta(seconds=end)] = growth * (last - first + start + stop) / (last - first) / window
+    rates = m.counter_rate(_series(spark, points), window, grid)
+    assert {r["ts"]: r["rate"] for r in rates.collect()} == pytest.approx(want)
+
+
+def test_counter_rate_shuffles_samples_once(spark, small):
+    plan = jobs.counter_rate(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_lookback_excludes_its_start(spark):
     df = _series(spark, [(0, 1)])
     grid = m.Grid(start=T0, end=T0 + dt.timedelta(seconds=600), step=1, lookback=300)
