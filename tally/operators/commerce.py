@@ -170,13 +170,16 @@ def with_customer_profile(tx: DataFrame, profiles: DataFrame) -> DataFrame:
     """Left-join every transaction to its customer's current profile.
 
     Rows with a NULL customer_id match nothing; a second join key scatters them,
-    as they would otherwise all go to one task. The hot-customer side of the join
-    is left to adaptive skew splitting.
+    as they would otherwise all go to one task. Profiles have that key too, hashed
+    from the customer: a constant would be taken out of the keys when the query is
+    planned. A task keeps only its part of the profiles, one row per customer, and
+    the transactions pass by unsorted, so a customer with many of them takes no more
+    memory; adaptive skew splitting shares out their time.
     """
     cur = current_profiles(profiles).select(
-        "customer_id", "full_name", "segment", F.col("region").alias("profile_region"), F.lit(0).alias("_scatter"))
-    scatter = F.when(F.col("customer_id").isNull(), F.hash("transaction_id", "transaction_date")).otherwise(0)
-    return (tx.withColumn("_scatter", scatter).join(cur, ["customer_id", "_scatter"], "left")
+        "customer_id", "full_name", "segment", F.col("region").alias("profile_region"), F.hash("customer_id").alias("_scatter"))
+    scatter = F.when(F.col("customer_id").isNull(), F.hash("transaction_id", "transaction_date")).otherwise(F.hash("customer_id"))
+    return (tx.withColumn("_scatter", scatter).join(cur.hint("shuffle_hash"), ["customer_id", "_scatter"], "left")
             .select(*TX_COLUMNS, "full_name", "segment", "profile_region"))
 
 

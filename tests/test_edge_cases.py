@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tally.operators import commerce, metrics, scrapes
 from tally.sources import files
@@ -101,3 +102,23 @@ def test_transactions_are_scanned_once_for_profiles(spark, tmp_path):
     assert joined._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
 
 
+
+
+def test_profile_join_spreads_sales_without_customer_and_sorts_none(spark):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        tx = spark.createDataFrame([sale(i, None if i % 2 else "a") for i in range(200)], TX)
+        profiles = spark.createDataFrame([("a", "A", None, "s", "North", WHEN), (None, "B", None, "s", "North", WHEN)],
+                                         SCHEMAS["customer_profiles"])
+        joined = commerce.with_customer_profile(tx, profiles)
+        got = joined.withColumn("task", F.spark_partition_id()).collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(got) == 200 and {(r.customer_id, r.full_name) for r in got} == {(None, None), ("a", "A")}
+    assert len({r.task for r in got if r.customer_id is None}) > 1
+    assert "SortMergeJoin" not in plan
