@@ -9,8 +9,9 @@ difference, and linked documents agree in at least one section (pigeonhole).
 Documents that agree in a section are candidates; their sets are then compared.
 
 No step lists the pairs of a group. Candidates form families through one member
-per section; a family is compared in blocks, where a document leaves the search
-as soon as it is linked.
+per section. Large families are mostly documents that have a common line or
+passage; they are split by their rarest shingles. A family is then compared in
+blocks, where a document leaves the search as soon as it is linked.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from tally.session import materialize
 #: Each size band ends at this many times the end of the one before.
 BAND_GROWTH = 1.2
 _CUTS = 4
+_DOC, _DOC_ARROW = "struct<doc_id: long, n_shingles: long>", pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64())])
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -162,8 +164,9 @@ def sketch(docs: DataFrame, words: int, percent: int, remembered: int = 500_000)
 
 
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From the (key, node) rows of a partition, sorted by key, each node with the first of all nodes it is joined to by
-    shared keys: one row per node however many keys and partners it has. Only nodes that share a key are held."""
+    """From the (key, node, doc) rows of a partition, sorted by key, each node with the first of all nodes it is joined to
+    by shared keys: one row per node however many keys and partners it has. Only nodes that share a key are held. Rows
+    with a ``doc`` pass through as they are, with the node as ``a``."""
     root: dict[int, int] = {}
 
     def find(node: int) -> int:
@@ -174,6 +177,10 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     last_key = last_head = None
     for batch in batches:
+        if batch.column(2).null_count < batch.num_rows:
+            passing = batch.filter(batch.column(2).is_valid())
+            yield pa.RecordBatch.from_arrays([passing.column(1), pa.nulls(passing.num_rows, pa.int64()), passing.column(2)], names=["a", "b", "doc"])
+            batch = batch.filter(batch.column(2).is_null())
         if not batch.num_rows:
             continue
         keys, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -188,7 +195,20 @@ def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root[max(a, b)] = min(a, b)
     pairs = [(node, find(node)) for node in root]
     a, b = zip(*(pair for pair in pairs if pair[0] != pair[1])) if pairs else ((), ())
-    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.nulls(len(a), _DOC_ARROW)], names=["a", "b", "doc"])
+
+
+def _joined_by_keys(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect all nodes with a common key, and the rows with a ``doc``; ``rows`` has key, node, doc."""
+    return (rows.select("key", "node", "doc").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_forest, f"a long, b long, doc {_DOC}"))
+
+
+def _families(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` that have a partner in ``pairs``, with the ``family`` they are connected to."""
+    candidates = connect(pairs)
+    return (candidates.unionByName(candidates.select(F.col("root").alias("node"), "root")).distinct()
+            .withColumnRenamed("root", "family").join(sets, "node"))
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -225,16 +245,21 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
-def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others: most texts needn't move to meet their ids.
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` with a column ``marked``: true where the doc_id is in ``wanted``, and for a few others.
 
     The ids are marked in a bitmap of 2**18 words of 64 bits, so what is broadcast has that many rows at most. A bitmap
-    that fills up lets more rows through."""
+    that fills up marks more rows."""
     place = F.xxhash64("doc_id", F.lit(23))
     word, bit = F.shiftrightunsigned(place, 46), F.pmod(place, F.lit(64)).cast("int")
     marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    return (docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word")
-            .where(F.getbit("bits", F.col("bit")) == 1).drop("word", "bit", "bits"))
+    return (docs.withColumns({"word": word, "bit": bit}).join(F.broadcast(marks), "word", "left")
+            .withColumn("marked", F.coalesce(F.getbit("bits", F.col("bit")) == 1, F.lit(False))).drop("word", "bit", "bits"))
+
+
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others: most texts needn't move to meet their ids."""
+    return _marked(docs, wanted).where("marked").drop("marked")
 
 
 def _compare(docs: DataFrame, cells: DataFrame, words: int, percent: int) -> DataFrame:
@@ -255,6 +280,44 @@ def _compare(docs: DataFrame, cells: DataFrame, words: int, percent: int) -> Dat
             .groupBy("cell").applyInArrow(search, "a long, b long"))
 
 
+def _shingles_of(docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """One row (node, shingle) for each shingle of the ``sets`` (node, and doc_id of a text)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler(words)
+        for batch in batches:
+            for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held = shingle(text.as_py())
+                if set_id(held) == node:  # a repeated doc_id may bring other texts along
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(held), node)), pa.array(held.view(np.int64))], names=["node", "shingle"])
+
+    texts = _among(docs.select("doc_id", "text"), sets).join(sets.select("doc_id", "node"), "doc_id")
+    return texts.select("node", "text").mapInArrow(run, "node long, shingle long")
+
+
+def split_families(docs: DataFrame, families: DataFrame, words: int, percent: int, cell_shingles: int) -> DataFrame:
+    """``families`` with those of more than ``cell_shingles`` shingles split up; linked sets stay together.
+
+    Put the shingles of all sets in one order, rarest first. The first shingle that two linked sets have in common then
+    stands so early in both that the rest of each can still hold ``percent`` per cent of it. So only sets that share
+    one of these early shingles stay in a family, and a line that many documents have comes too late to join them.
+    The work grows with the number of shingles, not of pairs."""
+    heavy = families.groupBy("family").agg(F.sum("n_shingles").alias("weight")).where(F.col("weight") > cell_shingles).select("family")
+    large = materialize(families.join(heavy, "family"), "large-families")
+    if large.isEmpty():
+        return families
+    held = materialize(_shingles_of(docs, large, words), "family-shingles")
+    shared = materialize(held.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    n = F.col("n_shingles")
+    early = n - F.floor((n * percent + 99) / 100) + 1
+    # Shingles of one set alone come first in the order; they take up places, but join nothing.
+    places = F.greatest(early - (n - F.size("common")), F.lit(0)).cast("int")
+    keys = (held.join(shared, "shingle").groupBy("node").agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("common"))
+            .join(large, "node").select("node", "family", F.explode(F.slice("common", F.lit(1), places)).alias("early"))
+            .select(F.xxhash64("family", "early.shingle").alias("key"), "node", F.lit(None).cast(_DOC).alias("doc")))
+    parts = _families(_joined_by_keys(keys).select("a", "b"), large.drop("family"))
+    return families.join(large.select("family").distinct(), "family", "left_anti").unionByName(parts)
+
+
 def verified_links(docs: DataFrame, families: DataFrame, words: int, percent: int, cell_shingles: int, pivots: int = 8) -> DataFrame:
     """Links that connect all linked sets of each family (``node``, ``doc_id`` of a text, ``n_shingles``, ``family``).
 
@@ -304,20 +367,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_s
     Equal sets are compared once. NULL texts and texts without words have no shingles and no links. Rows with the same doc_id count as one document
     that is linked wherever one of its texts is; rows without doc_id get no component. Other columns are ignored.
     """
-    sketches = materialize(sketch(docs, words, percent), "sketches")
+    # The keys, many times the size of all else here, are moved once and never written to a table; what is known of a
+    # document travels in a row of its own among them.
+    rows = sketch(docs, words, percent).withColumn("key", F.explode(F.array_append("keys", F.lit(None).cast("long"))))
+    joined = materialize(_joined_by_keys(rows.select(
+        F.coalesce("key", F.xxhash64("doc_id", "node")).alias("key"), "node",
+        F.when(F.col("key").isNull(), F.struct("doc_id", "n_shingles")).alias("doc"))), "sketches")
+    sketches = joined.where("doc IS NOT NULL").select("doc.doc_id", "doc.n_shingles", F.col("a").alias("node"))
     # Documents with the same shingles are one node from here on; one of them lends its text.
     sets = materialize(sketches.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-sets")
-    shared = (sketches.select(F.explode("keys").alias("key"), "node").repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_forest, "a long, b long"))
-    candidates = connect(shared)
-    families = (candidates.unionByName(candidates.select(F.col("root").alias("node"), "root")).distinct()
-                .withColumnRenamed("root", "family").join(sets, "node"))
+    families = _families(joined.where("doc IS NULL").select("a", "b"), sets)
+    families = split_families(docs, materialize(families, "families"), words, percent, cell_shingles)
     links = verified_links(docs, families, words, percent, cell_shingles)
     # The texts of a repeated doc_id belong together.
     texts = sketches.where("node IS NOT NULL").groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
-    joined = sketches.join(texts, "doc_id").select("a", F.col("node").alias("b"))
-    found = sets.join(connect(links.unionByName(joined)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    repeated = sketches.join(texts, "doc_id").select("a", F.col("node").alias("b"))
+    found = sets.join(connect(links.unionByName(repeated)), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (sketches.select("doc_id", "n_shingles", "node").join(found.select("node", "root").join(named, "root"), "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
@@ -326,5 +392,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell_s
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each component, the one that names it; all columns stay. Rows that repeat its doc_id go
     with it, and rows without doc_id stay."""
-    dropped = similar_documents(docs, words, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    dropped = materialize(similar_documents(docs, words, percent).where(F.col("component_id") != F.col("doc_id"))
+                          .select("doc_id").distinct(), "dropped")
+    rows = _marked(docs.select("doc_id", F.struct("*").alias("row")), dropped)
+    # Only marked rows have to meet the dropped ids; the others stay where they are.
+    return rows.where("NOT marked").select("row.*").unionByName(
+        rows.where("marked").select("row.*").join(dropped, "doc_id", "left_anti"))

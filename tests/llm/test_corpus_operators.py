@@ -43,6 +43,24 @@ def test_similar_documents_equal_brute_force(spark, words, percent, cell_shingle
     assert [got[i] for i in range(len(texts))] == brute_components(texts, words, percent)
 
 
+def test_a_common_line_does_not_multiply_the_texts(spark, monkeypatch):
+    rng = random.Random(3)
+    line = " ".join(f"common{i}" for i in range(12))
+    texts = [f"{line} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(18)) for _ in range(600)]
+    texts += [text + " end" for text in texts[:20]]
+    docs = spark.createDataFrame([(i, t, None, 7) for i, t in enumerate(texts)], DOCS).repartition(3)
+    compared, compare = [], ngram_join._compare
+
+    def counted(docs, cells, *rest):
+        compared.append(cells.count())
+        return compare(docs, cells, *rest)
+
+    monkeypatch.setattr(ngram_join, "_compare", counted)
+    got = {r.doc_id: r.component_id for r in ngram_join.similar_documents(docs, cell_shingles=1000).collect()}
+    assert got == {i: i if i < 600 else i - 600 for i in range(620)}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_repeated_ids_and_copies_in_components(spark):
     line = " ".join(f"w{i}" for i in range(40))
     rows = [(5, line), (9, line), (9, "quite another text of six words"), (7, "Quite another text of six words"), (3, line + " end"),
